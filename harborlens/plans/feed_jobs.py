@@ -58,7 +58,7 @@ def build_ports(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Dense shipment ids of complete lines in feed order."""
-    return number_by_seq(complete_lines(spark, folder), "shipment_id", "seq").select("seq", "shipment_id")
+    return number_by_seq(complete_lines(spark, folder).select("seq"), "shipment_id", "seq")
 
 
 def resolve_ports(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def build_shipments(spark: SparkSession, folder: str) -> DataFrame:
 
 def synthesize_costs(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """One repeatable synthetic cost row per shipment."""
-    ids = number_by_seq(complete_lines(spark, folder), "shipment_id", "seq").select("shipment_id")
+    ids = number_by_seq(complete_lines(spark, folder).select("seq"), "shipment_id", "seq").select("shipment_id")
     return costs.synthesize_costs(ids, seed)
 
 

@@ -15,28 +15,15 @@ from pyspark.sql import functions as F
 from harborlens.operators.aggregates import cost_shares, destination_counts, origin_kpis, route_counts
 from harborlens.operators.cleansing import drop_incomplete, quarantine_feed
 from harborlens.operators.costs import lacking_costs, synthesize_costs
-from harborlens.operators.keys import assign_ids
 from harborlens.operators.ports import build_ports, first_mentions, number_ports
 from harborlens.operators.ranking import busiest_destinations, slowest_origins, top_cost_origins, top_routes, with_rank
-from harborlens.operators.shipments import resolve_ports
+from harborlens.operators.shipments import build_shipments
 from harborlens.sources.reports import write_reports
 from harborlens.sources.warehouse import Warehouse, path_exists
 
 REPORTS = ("origin_cost", "origin_time", "destination_density", "popular_routes", "cost_breakdown")
 
 
-def _shipment_rows(lines: DataFrame, ports: DataFrame) -> DataFrame:
-    return resolve_ports(lines, ports).select(
-        "shipment_id",
-        "seq",
-        F.col("Shipment_ID").alias("tracking_number"),
-        "origin_port_id",
-        "dest_port_id",
-        F.col("Date").alias("departure_date"),
-        F.col("Predicted_ETA_Date").alias("arrival_date"),
-    )
-
-
 def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> DataFrame:
     """Full refresh: ports, shipments and synthetic costs replace the stored tables.
 
@@ -47,7 +34,7 @@ def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> Dat
     complete = drop_incomplete(feed)
     warehouse.overwrite("ports", build_ports(complete))
     ports = warehouse.table("ports")
-    warehouse.overwrite("shipments", _shipment_rows(assign_ids(complete, "shipment_id", "seq"), ports))
+    warehouse.overwrite("shipments", build_shipments(complete, ports))
     shipments = warehouse.table("shipments")
     warehouse.overwrite("costs", synthesize_costs(shipments, seed))
     return warehouse.table("shipments")
@@ -75,7 +62,7 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
 
     ports = warehouse.table("ports")
     start_id = stored.agg(F.coalesce(F.max("shipment_id"), F.lit(0))).scalar()
-    warehouse.append("shipments", _shipment_rows(assign_ids(new_lines, "shipment_id", "seq", start_id), ports))
+    warehouse.append("shipments", build_shipments(new_lines, ports, start_id))
 
     shipments = warehouse.table("shipments")
     unbilled = shipments.join(lacking_costs(shipments, warehouse.table("costs")), "shipment_id", "left_semi")
