@@ -50,12 +50,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def check_integrity(ports: DataFrame, shipments: DataFrame, costs: DataFrame, column: str = "constraint_name") -> DataFrame:
-    """Violations of every declared key, not-null and reference constraint; 0 when clean."""
+    """Violations of every declared key, not-null and reference constraint; 0 when clean.
+
+    A port table without ``country`` (built from the feed) has no country check.
+    """
+    country = (
+        [_violation("ports", "not_null_country", _nulls(ports, "country"), column)] if "country" in ports.columns else []
+    )
     return _union(
         [
             _violation("ports", "primary_key", _key_violations(ports, "port_id"), column),
             _violation("ports", "not_null_port_name", _nulls(ports, "port_name"), column),
-            _violation("ports", "not_null_country", _nulls(ports, "country"), column),
+            *country,
             _violation("shipments", "primary_key", _key_violations(shipments, "shipment_id"), column),
             _violation("shipments", "fk_origin_port", _dangling(shipments, "origin_port_id", ports, "port_id"), column),
             _violation("shipments", "fk_dest_port", _dangling(shipments, "dest_port_id", ports, "port_id"), column),

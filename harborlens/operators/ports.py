@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from harborlens.operators.keys import number_rows, range_bucket
 
@@ -74,7 +75,7 @@ def upsert_ports(complete: DataFrame, ports: DataFrame) -> DataFrame:
     return existing.unionByName(number_ports(new, start))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Comparison key of a port name: NFC form, outer white space removed, Unicode case folding."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
