@@ -17,6 +17,7 @@ from harborlens.operators.keys import assign_ids as number_by_seq
 from harborlens.operators.ranking import top_k
 from harborlens.plans import pipeline
 from harborlens.session import work_dir
+from harborlens.sources.reports import read_report
 from harborlens.sources.feed import read_feed as read_feed_at
 from harborlens.sources.tables import FEED_TABLE, read_table, table_path
 from harborlens.sources.warehouse import Warehouse
@@ -159,5 +160,5 @@ def feed_reports(spark: SparkSession, folder: str, root: str | None = None) -> D
     base = root or work_dir(spark, "feed_reports", fresh=True)
     warehouse = Warehouse(spark, f"{base}/warehouse")
     pipeline.run_pipeline(spark, feed(spark, folder), warehouse, f"{base}/reports")
-    reports = {name: spark.read.parquet(f"{base}/reports/{name}") for name in pipeline.REPORTS}
+    reports = {name: read_report(spark, f"{base}/reports", name).withColumn("report", F.lit(name)) for name in pipeline.REPORTS}
     return pipeline.stack_reports(reports, ("origin_time", "destination_density", "popular_routes")).drop("share_pct")

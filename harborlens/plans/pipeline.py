@@ -120,7 +120,9 @@ def dashboard_reports(ports: DataFrame, shipments: DataFrame, costs: DataFrame,
 
 
 def stack_reports(reports: dict[str, DataFrame], names: tuple[str, ...] = REPORTS) -> DataFrame:
-    return reduce(DataFrame.unionByName, [reports[n] for n in names])
+    """The named reports in one frame, in the common row shape."""
+    columns = ["report", "rank", "label", "shipments", "value", "share_pct"]
+    return reduce(DataFrame.unionByName, [reports[n].select(*columns) for n in names])
 
 
 def run_pipeline(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, reports_dir: str, seed: int = 42) -> dict[str, int]:

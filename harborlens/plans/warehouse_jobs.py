@@ -18,6 +18,7 @@ from harborlens.operators import aggregates, checks, joins, ranking, sketches
 from harborlens.operators import costs as cost_ops
 from harborlens.plans import pipeline
 from harborlens.session import work_dir
+from harborlens.sources.reports import read_report
 from harborlens.sources.reports import write_reports as write_report_sets
 from harborlens.sources.tables import WAREHOUSE_TABLES, read_table, table_path, warehouse_tables
 from harborlens.sources.warehouse import TABLES, Warehouse
@@ -299,7 +300,7 @@ def warehouse_reports(spark: SparkSession, folder: str, reports_dir: str | None
     """The five dashboard reports, each written as its own dataset, stacked in one frame."""
     out = reports_dir or work_dir(spark, "warehouse_reports", fresh=True)
     write_report_sets(_reports(spark, folder), out)
-    parts = {name: spark.read.parquet(f"{out}/{name}") for name in pipeline.REPORTS}
+    parts = {name: read_report(spark, out, name).withColumn("report", F.lit(name)) for name in pipeline.REPORTS}
     return pipeline.stack_reports(parts)
 
 
