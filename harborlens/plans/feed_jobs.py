@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlens.functions import text
-from harborlens.operators import cleansing, costs, ports, shipments, sketches
+from harborlens.operators import cleansing, costs, ports, shipments, sketches, volumes
 from harborlens.operators.aggregates import lead_cost_kpis
 from harborlens.operators.keys import assign_ids as number_by_seq
 from harborlens.operators.ranking import top_k
@@ -23,13 +23,13 @@ from harborlens.sources.tables import FEED_TABLE, read_table, table_path
 from harborlens.sources.warehouse import Warehouse
 
 
-def feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The normalised feed of a folder: seq and the five fields, missing tokens as null."""
-    return read_feed_at(spark, table_path(folder, FEED_TABLE))
+def feed(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The normalised feed of a folder: seq and the five fields (plus ``extra``), missing tokens as null."""
+    return read_feed_at(spark, table_path(folder, FEED_TABLE), extra=extra)
 
 
-def complete_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return cleansing.drop_incomplete(feed(spark, folder))
+def complete_lines(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return cleansing.drop_incomplete(feed(spark, folder, extra))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,3 +162,13 @@ def feed_reports(spark: SparkSession, folder: str, root: str | None = None) -> D
     pipeline.run_pipeline(spark, feed(spark, folder), warehouse, f"{base}/reports")
     reports = {name: read_report(spark, f"{base}/reports", name).withColumn("report", F.lit(name)) for name in pipeline.REPORTS}
     return pipeline.stack_reports(reports, ("origin_time", "destination_density", "popular_routes")).drop("share_pct")
+
+
+def route_teu_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route label of complete lines: lines, lines with a readable TEU, and their total TEU."""
+    return volumes.route_teu_volume(complete_lines(spark, folder, ("TEU",)))
+
+
+def carrier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier of complete lines: lines, mean absolute predicted lead days, early arrivals."""
+    return volumes.carrier_lead_times(complete_lines(spark, folder, ("Carrier",)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from harborlens.functions.dates import DATE_TEXT_PATTERN
 from harborlens.functions.text import MISSING_TOKENS
+from harborlens.operators.volumes import TEU_TEXT
 
 _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
 _DAY_US = 86_400_000_000
@@ -483,6 +484,32 @@ STREAM_DESTINATION_COUNTS_SQL = FEED_DESTINATION_COUNTS_SQL
 STREAM_ROUTE_COUNTS_SQL = FEED_ROUTE_COUNTS_SQL
 STREAM_COST_BREAKDOWN_SQL = COST_BREAKDOWN_SQL
 
+# TEU volume per route label of complete lines.
+ROUTE_TEU_VOLUME_SQL = f"""WITH feed AS (
+  SELECT {_norm('Origin_Port')} AS Origin_Port, {_norm('Destination_Port')} AS Destination_Port,
+         {_norm('Date')} AS Date, {_norm('Predicted_ETA_Date')} AS Predicted_ETA_Date, {_norm('TEU')} AS TEU
+  FROM shipment_feed),
+complete AS (SELECT * FROM feed WHERE Origin_Port IS NOT NULL AND Destination_Port IS NOT NULL
+             AND Date IS NOT NULL AND Predicted_ETA_Date IS NOT NULL),
+r AS (SELECT Origin_Port || ' ➔ ' || Destination_Port AS Route,
+             CASE WHEN regexp_matches(TEU, '{TEU_TEXT}') THEN CAST(TEU AS DECIMAL(12,3)) END AS teu
+      FROM complete)
+SELECT Route, count(*) AS Total_Shipments, count(teu) AS TEU_Lines, CAST(coalesce(sum(teu), 0) AS DOUBLE) AS Total_TEU
+FROM r GROUP BY Route"""
+
+# Lead times per carrier of complete lines.
+CARRIER_LEAD_TIMES_SQL = f"""WITH feed AS (
+  SELECT {_norm('Origin_Port')} AS Origin_Port, {_norm('Destination_Port')} AS Destination_Port,
+         {_norm('Date')} AS Date, {_norm('Predicted_ETA_Date')} AS Predicted_ETA_Date, {_norm('Carrier')} AS Carrier
+  FROM shipment_feed),
+complete AS (SELECT * FROM feed WHERE Origin_Port IS NOT NULL AND Destination_Port IS NOT NULL
+             AND Date IS NOT NULL AND Predicted_ETA_Date IS NOT NULL),
+r AS (SELECT Carrier, {_lead('Date', 'Predicted_ETA_Date')} AS lead FROM complete),
+a AS (SELECT Carrier, abs(lead) AS alead, lead FROM r)
+SELECT Carrier, count(*) AS Total_Shipments, {_lead_mean('alead', 1)} AS Avg_Lead_Time_Days,
+       count(*) FILTER (WHERE lead < 0) AS Early_Arrivals
+FROM a GROUP BY Carrier"""
+
 REFERENCE_SQL: dict[str, str] = {
     "read_feed": READ_FEED_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -543,4 +570,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_route_counts": STREAM_ROUTE_COUNTS_SQL,
     "stream_cost_breakdown": STREAM_COST_BREAKDOWN_SQL,
     "stream_feed_load": STREAM_FEED_LOAD_SQL,
+    "route_teu_volume": ROUTE_TEU_VOLUME_SQL,
+    "carrier_lead_times": CARRIER_LEAD_TIMES_SQL,
 }

@@ -9,19 +9,22 @@ from harborlens.functions.text import null_if_missing
 from harborlens.schemas import FEED_FIELDS
 
 
-def normalize_feed(raw: DataFrame, seq: str | None = "seq") -> DataFrame:
+def normalize_feed(raw: DataFrame, seq: str | None = "seq", extra: tuple[str, ...] = ()) -> DataFrame:
     """Keep the feed fields by name, as text, with missing-value tokens turned into null.
 
     Values are otherwise unchanged: no trimming, case and Unicode form kept.
     ``seq`` numbers the lines in landing order; pass ``None`` when the input
-    has no such column and the file order is not needed.
+    has no such column and the file order is not needed. ``extra`` names
+    further feed fields to keep, cleansed the same way (e.g. ``TEU``).
     """
-    fields = [null_if_missing(F.col(name).cast("string")).alias(name) for name in FEED_FIELDS]
+    fields = [null_if_missing(F.col(name).cast("string")).alias(name) for name in FEED_FIELDS + tuple(extra)]
     keys = [F.col(seq).cast("long").alias("seq")] if seq else []
     return raw.select(*keys, *fields)
 
 
-def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", seq: str | None = "seq") -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, fmt: str = "parquet", seq: str | None = "seq", extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Read the feed at ``path`` (Parquet, or CSV with a header) and normalise it.
 
     A missing path raises at once, before any job runs. CSV fields are read as
@@ -37,4 +40,4 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", seq: str | N
         )
     else:
         raw = spark.read.format(fmt).load(path)
-    return normalize_feed(raw, seq=seq)
+    return normalize_feed(raw, seq=seq, extra=extra)
