@@ -102,13 +102,21 @@ def audit_warehouse(ports: DataFrame, shipments: DataFrame, costs: DataFrame) ->
 
 
 def orphan_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:
-    """Cost rows that belong to no stored shipment, with ``null_shipment`` or ``unknown_shipment``."""
+    """Cost rows that belong to no stored shipment, with ``null_shipment`` or ``unknown_shipment``.
+
+    Rows without a shipment id never enter the join: however many there are,
+    they would otherwise all hash to one task of the shuffle.
+    """
     known = shipments.select("shipment_id")
-    return costs.join(known, "shipment_id", "left_anti").select(
-        "cost_id",
-        "shipment_id",
-        F.when(F.col("shipment_id").isNull(), F.lit("null_shipment")).otherwise(F.lit("unknown_shipment")).alias("reason"),
+    unbilled = costs.filter(F.col("shipment_id").isNull()).select(
+        "cost_id", "shipment_id", F.lit("null_shipment").alias("reason")
+    )
+    unknown = (
+        costs.filter(F.col("shipment_id").isNotNull())
+        .join(known, "shipment_id", "left_anti")
+        .select("cost_id", "shipment_id", F.lit("unknown_shipment").alias("reason"))
     )
+    return unbilled.unionByName(unknown)
 
 
 def repeated_cost_rows(costs: DataFrame) -> DataFrame:

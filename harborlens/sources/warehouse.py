@@ -92,3 +92,27 @@ class Warehouse:
         for t in TABLES:
             self.table(t).createOrReplaceTempView(t)
         return self.spark.sql(statement)
+
+
+def reset_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Drop and recreate the three pipeline tables empty: the start of a full refresh."""
+    warehouse = Warehouse(spark, root)
+    warehouse.reset()
+    return warehouse
+
+
+def ensure_warehouse(spark: SparkSession, root: str, variant: str = "standalone") -> Warehouse:
+    """Create the tables that are missing; keep existing tables and rows."""
+    warehouse = Warehouse(spark, root, variant=variant)
+    warehouse.ensure()
+    return warehouse
+
+
+def load_table(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Bulk-append ports, shipments or costs into the warehouse."""
+    warehouse.append(table, rows)
+
+
+def query_warehouse(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Scan the stored tables with SQL and return the rows as a DataFrame."""
+    return warehouse.sql(statement)
