@@ -22,7 +22,7 @@ from harborlens.functions.numbers import (
     total_cost,
 )
 from harborlens.functions.text import route_label
-from harborlens.operators.joins import ports_as, with_costs, with_destination, with_origin, with_route_ports
+from harborlens.operators.joins import with_costs, with_destination, with_origin, with_route_ports
 
 COST_COMPONENTS = (
     ("Freight Cost", "freight_cost", "Avg_Freight_Cost"),
@@ -193,7 +193,6 @@ __all__ = [
     "lead_cost_kpis",
     "origin_kpis",
     "origin_kpis_signed",
-    "ports_as",
     "route_counts",
     "route_lead_times",
     "routed",

@@ -19,7 +19,7 @@ from harborlens.operators.ports import build_ports, first_mentions, number_ports
 from harborlens.operators.ranking import busiest_destinations, slowest_origins, top_cost_origins, top_routes, with_rank
 from harborlens.operators.shipments import build_shipments
 from harborlens.sources.reports import write_reports
-from harborlens.sources.warehouse import Warehouse, path_exists
+from harborlens.sources.warehouse import Warehouse
 
 REPORTS = ("origin_cost", "origin_time", "destination_density", "popular_routes", "cost_breakdown")
 
@@ -51,9 +51,11 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
     lines changes nothing. Returns the stored shipments.
     """
     stored = warehouse.table("shipments")
-    mark = stored.agg(F.max("seq")).scalar()
+    # The high-water mark is fetched as a literal so the filter reaches the
+    # Parquet scan: row groups (and files) holding only loaded lines are skipped.
+    mark = stored.agg(F.max("seq")).first()[0]
     complete = drop_incomplete(feed)
-    new_lines = complete.filter(mark.isNull() | (F.col("seq") > mark))
+    new_lines = complete if mark is None else complete.filter(F.col("seq") > F.lit(mark))
 
     ports = warehouse.table("ports")
     new_names = first_mentions(new_lines).join(ports.select("port_name"), "port_name", "left_anti")
@@ -137,7 +139,6 @@ __all__ = [
     "dashboard_reports",
     "incremental_load",
     "load_warehouse",
-    "path_exists",
     "run_pipeline",
     "split_quarantine",
     "stack_reports",

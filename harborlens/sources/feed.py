@@ -23,19 +23,26 @@ def normalize_feed(raw: DataFrame, seq: str | None = "seq", extra: tuple[str, ..
 
 
 def read_feed(
-    spark: SparkSession, path: str, fmt: str = "parquet", seq: str | None = "seq", extra: tuple[str, ...] = ()
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    seq: str | None = "seq",
+    extra: tuple[str, ...] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the feed at ``path`` (Parquet, or CSV with a header) and normalise it.
 
     A missing path raises at once, before any job runs. CSV fields are read as
-    text by header name; doubled quotes escape a quote, and a quoted field may
-    not span lines, which keeps large files splittable.
+    text by header name; doubled quotes escape a quote. A quoted field may
+    span lines only with ``multiline=True``, which makes each file one task;
+    by default large files stay splittable.
     """
     if fmt == "csv":
         raw = (
             spark.read.option("header", True)
             .option("escape", '"')
             .option("inferSchema", False)
+            .option("multiLine", multiline)
             .csv(path)
         )
     else:
