@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from harborlens.operators.aggregates import cost_shares, destination_counts, origin_kpis, route_counts
 from harborlens.operators.cleansing import drop_incomplete, quarantine_feed
 from harborlens.operators.costs import lacking_costs, synthesize_costs
-from harborlens.operators.ports import build_ports, first_mentions, number_ports
+from harborlens.operators.ports import first_mentions, number_ports
 from harborlens.operators.ranking import busiest_destinations, slowest_origins, top_cost_origins, top_routes, with_rank
 from harborlens.operators.shipments import build_shipments
 from harborlens.sources.reports import write_reports
@@ -24,6 +24,24 @@ from harborlens.sources.warehouse import Warehouse
 REPORTS = ("origin_cost", "origin_time", "destination_density", "popular_routes", "cost_breakdown")
 
 
+def _write_numbered_ports(warehouse: Warehouse, firsts: DataFrame, start, overwrite: bool) -> None:
+    """Number first mentions and store them as ports.
+
+    The first mentions (one row per distinct name) feed both the bucket counts
+    and the numbering; keeping them for the one write spares a second scan of
+    the feed.
+    """
+    firsts = firsts.persist()
+    try:
+        numbered = number_ports(firsts, start)
+        if overwrite:
+            warehouse.overwrite("ports", numbered)
+        else:
+            warehouse.append("ports", numbered)
+    finally:
+        firsts.unpersist()
+
+
 def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> DataFrame:
     """Full refresh: ports, shipments and synthetic costs replace the stored tables.
 
@@ -32,7 +50,7 @@ def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> Dat
     writes identical tables. Returns the stored shipments.
     """
     complete = drop_incomplete(feed)
-    warehouse.overwrite("ports", build_ports(complete))
+    _write_numbered_ports(warehouse, first_mentions(complete), 0, overwrite=True)
     ports = warehouse.table("ports")
     warehouse.overwrite("shipments", build_shipments(complete, ports))
     shipments = warehouse.table("shipments")
@@ -60,7 +78,7 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
     ports = warehouse.table("ports")
     new_names = first_mentions(new_lines).join(ports.select("port_name"), "port_name", "left_anti")
     start_port = ports.agg(F.coalesce(F.max("port_id"), F.lit(0))).scalar()
-    warehouse.append("ports", number_ports(new_names, start_port))
+    _write_numbered_ports(warehouse, new_names, start_port, overwrite=False)
 
     ports = warehouse.table("ports")
     start_id = stored.agg(F.coalesce(F.max("shipment_id"), F.lit(0))).scalar()
