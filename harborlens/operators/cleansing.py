@@ -27,14 +27,13 @@ def drop_incomplete(feed: DataFrame) -> DataFrame:
 
 
 def quarantine_feed(feed: DataFrame) -> DataFrame:
-    """Every line that cleansing drops, all its fields kept, with ``reasons``.
+    """Every line that cleansing drops, all its fields kept as received, with ``reasons``.
 
-    ``reasons`` lists the missing required fields as ``origin``,
-    ``destination``, ``departure``, ``arrival``, in that order.
+    ``feed`` may be raw (tokens as typed) or normalised. ``reasons`` lists the
+    missing required fields as ``origin``, ``destination``, ``departure``,
+    ``arrival``, in that order.
     """
-    reasons = F.array_compact(
-        F.array(*[F.when(F.col(field).isNull(), F.lit(label)) for field, label in REASONS.items()])
-    )
+    reasons = F.array_compact(F.array(*[F.when(is_missing(field), F.lit(label)) for field, label in REASONS.items()]))
     return feed.withColumn("reasons", reasons).filter(F.size("reasons") > 0)
 
 

@@ -137,7 +137,7 @@ def approx_route_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_feed(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Lines that cleansing drops, with the missing fields; also stored as their own table."""
     path = quarantine_path or work_dir(spark, "quarantine", fresh=True)
-    pipeline.split_quarantine(feed(spark, folder), path)
+    pipeline.split_quarantine(read_table(spark, folder, FEED_TABLE), path)
     return spark.read.parquet(path).select("seq", "reasons")
 
 

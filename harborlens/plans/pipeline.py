@@ -18,6 +18,7 @@ from harborlens.operators.costs import lacking_costs, synthesize_costs
 from harborlens.operators.ports import first_mentions, number_ports
 from harborlens.operators.ranking import busiest_destinations, slowest_origins, top_cost_origins, top_routes, with_rank
 from harborlens.operators.shipments import build_shipments
+from harborlens.sources.feed import normalize_feed
 from harborlens.sources.reports import write_reports
 from harborlens.sources.warehouse import Warehouse
 
@@ -95,13 +96,13 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
     return warehouse.table("shipments")
 
 
-def split_quarantine(feed: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write every incomplete line, all its fields and its reasons, to ``quarantine_path``.
+def split_quarantine(raw_feed: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write every incomplete line, with all its fields and its reasons, to ``quarantine_path``.
 
-    Returns the complete lines unchanged, for the load to continue with.
+    Returns the complete lines, normalised, for the load to continue with.
     """
-    quarantine_feed(feed).write.mode("overwrite").parquet(quarantine_path)
-    return drop_incomplete(feed)
+    quarantine_feed(raw_feed).write.mode("overwrite").parquet(quarantine_path)
+    return drop_incomplete(normalize_feed(raw_feed))
 
 
 def _report_rows(df: DataFrame, name: str, label: str, shipments: str | None, value: str | None, share: str | None) -> DataFrame:

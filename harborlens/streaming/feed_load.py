@@ -32,9 +32,9 @@ def load_batch(spark: SparkSession, root: str):
     """The ``foreachBatch`` function that loads one micro-batch of raw feed rows under ``root``."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = normalize_feed(batch).persist()
-        quarantine_feed(lines).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-        complete = drop_incomplete(lines)
+        batch = batch.persist()
+        quarantine_feed(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        complete = drop_incomplete(normalize_feed(batch))
 
         known = _ports_before(spark, f"{root}/ports", batch_id, inclusive=False)
         new_names = first_mentions(complete).join(known.select("port_name"), "port_name", "left_anti")
@@ -50,7 +50,7 @@ def load_batch(spark: SparkSession, root: str):
             F.col("Date").alias("departure_date"),
             F.col("Predicted_ETA_Date").alias("arrival_date"),
         ).write.mode("overwrite").parquet(f"{root}/shipments/batch_id={batch_id}")
-        lines.unpersist()
+        batch.unpersist()
 
     return load
 

@@ -231,3 +231,14 @@ def test_load_table_appends(spark, tmp_path):
     warehouse.append("ports", rows)
     warehouse.append("ports", rows)
     assert warehouse.table("ports").count() == 6
+
+
+def test_quarantine_keeps_every_field(spark, small, tmp_path):
+    path = str(tmp_path / "quarantine")
+    reasons = feed_jobs.quarantine_feed(spark, small, path)
+    stored = spark.read.parquet(path)
+    raw = spark.read.parquet(f"{small}/shipment_feed.parquet")
+    assert set(raw.columns) | {"reasons"} == set(stored.columns)
+    complete = feed_jobs.complete_lines(spark, small).count()
+    assert stored.count() == reasons.count() == raw.count() - complete
+    assert stored.join(raw, "seq", "left_anti").count() == 0
