@@ -68,7 +68,13 @@ def run_feed_load(raw_lines: DataFrame, root: str, checkpoint: str, once: bool =
 
 
 def loaded_shipments(spark: SparkSession, root: str) -> DataFrame:
-    """The stored shipments with both port names."""
+    """The stored shipments with both port names (none before the first batch)."""
+    if not path_exists(spark, f"{root}/shipments"):
+        return spark.createDataFrame(
+            [],
+            "seq bigint, tracking_number string, origin_port string, destination_port string, "
+            "departure_date string, arrival_date string",
+        )
     ports = spark.read.parquet(f"{root}/ports").select("port_id", "port_name")
     shipments = spark.read.parquet(f"{root}/shipments")
     origin = ports.select(F.col("port_id").alias("origin_port_id"), F.col("port_name").alias("origin_port"))
