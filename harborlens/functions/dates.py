@@ -77,3 +77,15 @@ def lead_time(departure: Column | str, arrival: Column | str) -> Column:
 def abs_lead_time(departure: Column | str, arrival: Column | str) -> Column:
     """Absolute lead time in days: an arrival before departure counts as a duration."""
     return F.abs(lead_micros(departure, arrival)).cast("double") / F.lit(float(MICROS_PER_DAY))
+
+
+_EPOCH_WALL_CLOCK = "1970-01-01 00:00:00"
+
+
+def wall_clock_micros(stamp: Column | str) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp read as UTC wall-clock time.
+
+    The difference is taken between two ``timestamp_ntz`` values, so the
+    session time zone does not enter.
+    """
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_WALL_CLOCK).cast("timestamp_ntz"), _col(stamp))

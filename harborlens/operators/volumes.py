@@ -1,12 +1,12 @@
-"""Feed fields the dashboard reports leave out: container volume and carrier."""
+"""Feed fields the dashboard reports leave out: container volume, carrier and landing time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harborlens.functions.dates import MICROS_PER_DAY, lead_micros
-from harborlens.functions.numbers import exact_sum, rounded_mean
+from harborlens.functions.dates import MICROS_PER_DAY, instant_micros, lead_micros, wall_clock_micros
+from harborlens.functions.numbers import exact_sum, round_half_away, rounded_mean
 from harborlens.functions.text import route_label
 
 # A readable TEU is a plain non-negative decimal such as 2, 1.0 or 0.5.
@@ -43,3 +43,36 @@ def carrier_lead_times(complete: DataFrame) -> DataFrame:
         rounded_mean("_sum", "_n", 1, MICROS_PER_DAY).alias("Avg_Lead_Time_Days"),
         "Early_Arrivals",
     )
+
+
+def late_lines_by_month(complete: DataFrame) -> DataFrame:
+    """How stale the feed is: per departure month, lines that landed after their predicted arrival.
+
+    The month is the ``YYYY-MM`` the departure date text was written with;
+    lines whose departure does not parse form the null month. ``received_at``
+    is read as UTC wall-clock time. A line is late when it landed strictly
+    after its predicted arrival instant; ``Late_Pct`` is the late share of the
+    lines whose arrival parses, and ``Avg_Days_Late`` the mean delay of the
+    late ones, both rounded half away from zero to one decimal.
+    """
+    eta = instant_micros("Predicted_ETA_Date")
+    delay = wall_clock_micros("received_at") - eta
+    rows = complete.select(
+        F.when(instant_micros("Date").isNotNull(), F.substring("Date", 1, 7)).alias("Departure_Month"),
+        eta.isNotNull().alias("_dated"),
+        F.when(delay > 0, delay).alias("_late"),
+    )
+    grouped = rows.groupBy("Departure_Month").agg(
+        F.count(F.lit(1)).alias("Total_Shipments"),
+        F.count(F.when(F.col("_dated"), 1)).alias("Dated_Arrivals"),
+        F.count("_late").alias("Late_Lines"),
+        exact_sum(F.col("_late")).alias("_sum"),
+    )
+    return grouped.select(
+        "Departure_Month",
+        "Total_Shipments",
+        "Dated_Arrivals",
+        "Late_Lines",
+        round_half_away(F.col("Late_Lines") * F.lit(100), F.col("Dated_Arrivals"), 1).alias("Late_Pct"),
+        rounded_mean("_sum", "Late_Lines", 1, MICROS_PER_DAY).alias("Avg_Days_Late"),
+    )

@@ -23,13 +23,18 @@ from harborlens.sources.tables import FEED_TABLE, read_table, table_path
 from harborlens.sources.warehouse import Warehouse
 
 
-def feed(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The normalised feed of a folder: seq and the five fields (plus ``extra``), missing tokens as null."""
-    return read_feed_at(spark, table_path(folder, FEED_TABLE), extra=extra)
+def feed(spark: SparkSession, folder: str, extra: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """The normalised feed of a folder: seq and the five fields (plus ``extra``), missing tokens as null.
 
+    ``keep`` names columns carried with their own type, such as ``received_at``.
+    """
+    return read_feed_at(spark, table_path(folder, FEED_TABLE), extra=extra, keep=keep)
 
-def complete_lines(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return cleansing.drop_incomplete(feed(spark, folder, extra))
+
+def complete_lines(
+    spark: SparkSession, folder: str, extra: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    return cleansing.drop_incomplete(feed(spark, folder, extra, keep))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,3 +177,8 @@ def route_teu_volume(spark: SparkSession, folder: str) -> DataFrame:
 def carrier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier of complete lines: lines, mean absolute predicted lead days, early arrivals."""
     return volumes.carrier_lead_times(complete_lines(spark, folder, ("Carrier",)))
+
+
+def late_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per departure month of complete lines: lines that landed after their predicted arrival."""
+    return volumes.late_lines_by_month(complete_lines(spark, folder, keep=("received_at",)))

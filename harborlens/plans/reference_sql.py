@@ -510,6 +510,20 @@ SELECT Carrier, count(*) AS Total_Shipments, {_lead_mean('alead', 1)} AS Avg_Lea
        count(*) FILTER (WHERE lead < 0) AS Early_Arrivals
 FROM a GROUP BY Carrier"""
 
+# Per departure month as written, complete lines that landed after their predicted arrival.
+LATE_LINES_BY_MONTH_SQL = f"""WITH feed AS (
+  SELECT {_norm('Origin_Port')} AS Origin_Port, {_norm('Destination_Port')} AS Destination_Port,
+         {_norm('Date')} AS Date, {_norm('Predicted_ETA_Date')} AS Predicted_ETA_Date, received_at
+  FROM shipment_feed),
+complete AS (SELECT * FROM feed WHERE Origin_Port IS NOT NULL AND Destination_Port IS NOT NULL
+             AND Date IS NOT NULL AND Predicted_ETA_Date IS NOT NULL),
+r AS (SELECT CASE WHEN {_instant('Date')} IS NOT NULL THEN substr(Date, 1, 7) END AS Departure_Month,
+             {_instant('Predicted_ETA_Date')} AS eta, epoch_us(received_at) AS landed FROM complete),
+d AS (SELECT Departure_Month, eta, CASE WHEN landed - eta > 0 THEN landed - eta END AS late FROM r)
+SELECT Departure_Month, count(*) AS Total_Shipments, count(eta) AS Dated_Arrivals, count(late) AS Late_Lines,
+       {_round_ratio('count(late) * 100', 'count(eta)', 1)} AS Late_Pct, {_lead_mean('late', 1)} AS Avg_Days_Late
+FROM d GROUP BY Departure_Month"""
+
 REFERENCE_SQL: dict[str, str] = {
     "read_feed": READ_FEED_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -572,4 +586,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_feed_load": STREAM_FEED_LOAD_SQL,
     "route_teu_volume": ROUTE_TEU_VOLUME_SQL,
     "carrier_lead_times": CARRIER_LEAD_TIMES_SQL,
+    "late_lines_by_month": LATE_LINES_BY_MONTH_SQL,
 }

@@ -9,17 +9,20 @@ from harborlens.functions.text import null_if_missing
 from harborlens.schemas import FEED_FIELDS
 
 
-def normalize_feed(raw: DataFrame, seq: str | None = "seq", extra: tuple[str, ...] = ()) -> DataFrame:
+def normalize_feed(
+    raw: DataFrame, seq: str | None = "seq", extra: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Keep the feed fields by name, as text, with missing-value tokens turned into null.
 
     Values are otherwise unchanged: no trimming, case and Unicode form kept.
     ``seq`` numbers the lines in landing order; pass ``None`` when the input
     has no such column and the file order is not needed. ``extra`` names
-    further feed fields to keep, cleansed the same way (e.g. ``TEU``).
+    further feed fields to keep, cleansed the same way (e.g. ``TEU``);
+    ``keep`` names columns kept with their own type (e.g. ``received_at``).
     """
     fields = [null_if_missing(F.col(name).cast("string")).alias(name) for name in FEED_FIELDS + tuple(extra)]
     keys = [F.col(seq).cast("long").alias("seq")] if seq else []
-    return raw.select(*keys, *fields)
+    return raw.select(*keys, *fields, *keep)
 
 
 def read_feed(
@@ -29,6 +32,7 @@ def read_feed(
     seq: str | None = "seq",
     extra: tuple[str, ...] = (),
     multiline: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read the feed at ``path`` (Parquet, or CSV with a header) and normalise it.
 
@@ -47,4 +51,4 @@ def read_feed(
         )
     else:
         raw = spark.read.format(fmt).load(path)
-    return normalize_feed(raw, seq=seq, extra=extra)
+    return normalize_feed(raw, seq=seq, extra=extra, keep=keep)
