@@ -587,4 +587,5 @@ REFERENCE_SQL: dict[str, str] = {
     "route_teu_volume": ROUTE_TEU_VOLUME_SQL,
     "carrier_lead_times": CARRIER_LEAD_TIMES_SQL,
     "late_lines_by_month": LATE_LINES_BY_MONTH_SQL,
+    "stream_late_lines_by_month": LATE_LINES_BY_MONTH_SQL,
 }
