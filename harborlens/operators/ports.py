@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -85,9 +85,16 @@ def port_name_variants(complete: DataFrame) -> DataFrame:
     """Exact names whose comparison key is shared by another exact name, with their mention counts.
 
     The Python key function runs once per distinct name, after the mentions
-    have been counted by Spark, so its cost does not grow with the feed.
+    have been counted by Spark, so its cost does not grow with the feed. The
+    names sharing a key are counted by a window over the key, so the keys are
+    computed once and shuffled once; a key's window holds only the few
+    spellings that fold to it.
     """
     names = port_mentions(complete).groupBy("port_name").agg(F.count(F.lit(1)).alias("mentions"))
     keyed = names.withColumn("name_key", name_key("port_name"))
-    shared = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("_names")).filter(F.col("_names") >= 2)
-    return keyed.join(shared.select("name_key"), "name_key", "left_semi").select("port_name", "name_key", "mentions")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("name_key"))
+    return (
+        keyed.withColumn("_names", spellings)
+        .filter(F.col("_names") >= 2)
+        .select("port_name", "name_key", "mentions")
+    )
