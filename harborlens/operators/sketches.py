@@ -71,7 +71,10 @@ def approx_distinct_tracking_numbers(complete: DataFrame) -> DataFrame:
     sketch = lines.groupBy("Origin_Port").agg(
         F.count(F.lit(1)).alias("Lines"), F.approx_count_distinct("Shipment_ID", DISTINCT_RSD).alias("_estimate")
     )
-    small = sketch.filter(F.col("_estimate") < EXACT_BELOW).select("Origin_Port")
+    # The filter reads ``Lines`` (always at least 1) so that both uses of the
+    # sketch keep the same aggregate; Spark then computes it once and reuses
+    # its shuffle instead of scanning the feed a third time.
+    small = sketch.filter((F.col("_estimate") < EXACT_BELOW) & (F.col("Lines") > 0)).select("Origin_Port")
     exact = (
         lines.filter(F.col("Shipment_ID").isNotNull())
         .join(small, "Origin_Port", "left_semi")

@@ -60,3 +60,18 @@ def test_keys_use_no_global_window_over_rows(spark, data_root):
     windows = text.count("Window [")
     assert windows == 2
     assert "row_number() windowspecdefinition(_bucket" in text
+
+
+def test_distinct_sketch_is_computed_once(spark, data_root):
+    df = feed_jobs.approx_distinct_tracking_numbers(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    # The sketch and the exact recount scan the feed; the sketch's second use reuses its shuffle.
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 2
+
+
+def test_name_variants_fold_each_name_once(spark, data_root):
+    text = plan_text(feed_jobs.port_name_variants(spark, f"{data_root}/sf0.001"))
+    assert text.count("ArrowEvalPython") == 1
+    assert "Join" not in text
