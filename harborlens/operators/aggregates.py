@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from harborlens.functions.dates import MICROS_PER_DAY, lead_micros
 from harborlens.functions.numbers import (
+    EXACT,
     exact_sum,
     round_half_away,
     round_half_away_units,
@@ -22,7 +23,7 @@ from harborlens.functions.numbers import (
     total_cost,
 )
 from harborlens.functions.text import route_label
-from harborlens.operators.joins import with_costs, with_destination, with_origin, with_route_ports
+from harborlens.operators.joins import with_cost_totals, with_destination, with_origin, with_route_ports
 
 COST_COMPONENTS = (
     ("Freight Cost", "freight_cost", "Avg_Freight_Cost"),
@@ -45,18 +46,33 @@ def lead_cost_kpis(
 ) -> DataFrame:
     """Per group: joined rows, mean lead days and mean total cost, each rounded or left out.
 
-    A digits argument of ``None`` leaves that measure out.
+    A digits argument of ``None`` leaves that measure out. ``joined`` holds
+    either one row per shipment and cost row, or one row per shipment with
+    the folded costs of :func:`~harborlens.operators.joins.with_cost_totals`;
+    each shipment then counts as many times as it has cost rows.
     """
+    folded = "_cost_rows" in joined.columns
+    weight = F.col("_cost_rows") if folded else F.lit(1)
     rows = joined
     if lead_digits is not None:
         rows = rows.withColumn("_lead", _lead(absolute))
-    if cost_digits is not None:
+    if cost_digits is not None and not folded:
         rows = rows.withColumn("_cost", total_cost("freight_cost", "custom_fee", "inland_transport"))
-    aggs = [F.count(F.lit(1)).alias("Total_Shipments")]
+    aggs = [(F.sum(weight) if folded else F.count(F.lit(1))).alias("Total_Shipments")]
     if lead_digits is not None:
-        aggs += [exact_sum("_lead").alias("_lead_sum"), F.count("_lead").alias("_lead_n")]
+        lead = F.col("_lead")
+        if folded:
+            aggs += [
+                F.sum(lead.cast(EXACT) * weight).alias("_lead_sum"),
+                F.sum(F.when(lead.isNotNull(), weight)).alias("_lead_n"),
+            ]
+        else:
+            aggs += [exact_sum(lead).alias("_lead_sum"), F.count(lead).alias("_lead_n")]
     if cost_digits is not None:
-        aggs += [F.sum("_cost").alias("_cost_sum"), F.count("_cost").alias("_cost_n")]
+        if folded:
+            aggs += [F.sum("_cost_sum").alias("_cost_sum"), F.sum("_cost_n").alias("_cost_n")]
+        else:
+            aggs += [F.sum("_cost").alias("_cost_sum"), F.count("_cost").alias("_cost_n")]
     grouped = rows.groupBy(*group_by).agg(*aggs)
     out = [c for c in grouped.columns if not c.startswith("_")]
     if lead_digits is not None:
@@ -68,7 +84,7 @@ def lead_cost_kpis(
 
 def _origin_cost_rows(shipments: DataFrame, ports: DataFrame, costs: DataFrame) -> DataFrame:
     slim = shipments.select("shipment_id", "origin_port_id", "departure_date", "arrival_date")
-    return with_costs(with_origin(slim, ports), costs.select("shipment_id", "freight_cost", "custom_fee", "inland_transport"))
+    return with_cost_totals(with_origin(slim, ports), costs)
 
 
 def origin_kpis(shipments: DataFrame, ports: DataFrame, costs: DataFrame) -> DataFrame:
@@ -87,16 +103,15 @@ def origin_kpis_signed(shipments: DataFrame, ports: DataFrame, costs: DataFrame)
 def country_origin_kpis(shipments: DataFrame, ports: DataFrame, costs: DataFrame) -> DataFrame:
     """The signed origin KPIs rolled up to the country of the origin port."""
     slim = shipments.select("shipment_id", "origin_port_id", "departure_date", "arrival_date")
-    joined = with_costs(
-        slim.join(ports.select(F.col("port_id").alias("origin_port_id"), "country"), "origin_port_id"),
-        costs.select("shipment_id", "freight_cost", "custom_fee", "inland_transport"),
+    joined = with_cost_totals(
+        slim.join(ports.select(F.col("port_id").alias("origin_port_id"), "country"), "origin_port_id"), costs
     )
     return lead_cost_kpis(joined, ["country"], False, 2, 2)
 
 
 def customer_cost_summary(shipments: DataFrame, costs: DataFrame) -> DataFrame:
     """Per exact customer name (nulls form one group): cost rows and mean total cost, 2 decimals."""
-    joined = with_costs(shipments.select("shipment_id", "customer_name"), costs)
+    joined = with_cost_totals(shipments.select("shipment_id", "customer_name"), costs)
     return lead_cost_kpis(joined, ["customer_name"], True, None, 2)
 
 
