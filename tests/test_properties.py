@@ -242,3 +242,28 @@ def test_quarantine_keeps_every_field(spark, small, tmp_path):
     complete = feed_jobs.complete_lines(spark, small).count()
     assert stored.count() == reasons.count() == raw.count() - complete
     assert stored.join(raw, "seq", "left_anti").count() == 0
+
+
+def test_folded_costs_equal_row_by_row_join_under_a_hot_shipment(spark, small):
+    from harborlens.operators.aggregates import lead_cost_kpis
+    from harborlens.operators.joins import with_cost_totals, with_costs, with_origin
+
+    shipments = spark.read.parquet(f"{small}/shipment_ledger.parquet")
+    ports = spark.read.parquet(f"{small}/port_registry.parquet")
+    costs = spark.read.parquet(f"{small}/shipment_costs.parquet")
+    hot = shipments.agg(F.min("shipment_id")).scalar()
+    # One shipment repeats a cost row 300 times, and one of its copies lacks an amount.
+    extra = (
+        costs.filter(F.col("shipment_id") == hot)
+        .limit(1)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(299))))
+        .withColumn("custom_fee", F.when(F.col("_copy") == 0, F.lit(None)).otherwise(F.col("custom_fee")))
+        .drop("_copy")
+    )
+    assert extra.count() == 300
+    skewed = costs.unionByName(extra)
+    slim = with_origin(shipments.select("shipment_id", "origin_port_id", "departure_date", "arrival_date"), ports)
+    for absolute, lead_digits, cost_digits in ((True, 1, 0), (False, 2, 2)):
+        row_by_row = lead_cost_kpis(with_costs(slim, skewed), ["Origin_Port"], absolute, lead_digits, cost_digits)
+        folded = lead_cost_kpis(with_cost_totals(slim, skewed), ["Origin_Port"], absolute, lead_digits, cost_digits)
+        assert sorted(folded.collect()) == sorted(row_by_row.collect())
