@@ -50,13 +50,14 @@ def late_lines_by_month(complete: DataFrame) -> DataFrame:
 
     The month is the ``YYYY-MM`` the departure date text was written with;
     lines whose departure does not parse form the null month. ``received_at``
-    is read as UTC wall-clock time. A line is late when it landed strictly
+    (a zone-less timestamp, or its text as a CSV feed gives it) is read as UTC
+    wall-clock time. A line is late when it landed strictly
     after its predicted arrival instant; ``Late_Pct`` is the late share of the
     lines whose arrival parses, and ``Avg_Days_Late`` the mean delay of the
     late ones, both rounded half away from zero to one decimal.
     """
     eta = instant_micros("Predicted_ETA_Date")
-    delay = wall_clock_micros("received_at") - eta
+    delay = wall_clock_micros(F.col("received_at").cast("timestamp_ntz")) - eta
     rows = complete.select(
         F.when(instant_micros("Date").isNotNull(), F.substring("Date", 1, 7)).alias("Departure_Month"),
         eta.isNotNull().alias("_dated"),
