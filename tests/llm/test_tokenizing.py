@@ -78,7 +78,7 @@ def test_packing_keeps_every_token_once_with_little_padding(docs, together, monk
         assert {total for _, total, _ in found} == {len(ids)}
         assert sum(len(part) for _, _, part in found) == repeats * len(ids)
         assert all(part == ids[start : start + len(part)] for start, _, part in found)
-    if together == packing.TOGETHER and len(sequences) > 50:
+    if together > 3000 and len(sequences) > 50:
         assert sum(sequences.values()) > 0.98 * 2048 * len(sequences)
 
 
