@@ -25,7 +25,7 @@ from harborlens.llm.storage import documents, stored
 # Distinct keys in a bucket, at least. Larger tables get larger buckets, so that
 # the directory, which every task receives, has at most 2 ** DIRECTORY slots.
 CAPACITY = 4096
-DIRECTORY = 16
+DIRECTORY = 20
 # A key with more than this share of all rows is spread over lanes: fewer than 1 / SHARE keys.
 SHARE = 1 / 1024
 
