@@ -29,6 +29,8 @@ ORDER = 5
 SAMPLE, SAMPLE_LENGTH = 600, 20_000
 # Words that a Python worker remembers.
 CACHE = 1 << 18
+# Texts split into words at once, and new words scored at once: they bound a worker's memory.
+TOGETHER, NEW = 128, 1 << 13
 UNKNOWN = "und"
 # Share of a word's first-order probability that is spread over characters never seen.
 _CHARACTERS = 1 << 17
@@ -91,16 +93,35 @@ def learn(texts: list[str]) -> list[Level]:
     return levels
 
 
-def bits(levels: list[Level], hashes: list[np.ndarray], before: list[np.ndarray]) -> np.ndarray:
-    """Bits that a model needs for each scored character."""
+class Table:
+    """Sorted keys with one value for each language, so that one search serves all of them."""
 
-    def found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float) -> np.ndarray:
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], other)
+    def __init__(self, keys: list[np.ndarray], values: list[np.ndarray], other: float):
+        self.keys = np.unique(np.concatenate(keys))
+        self.values = np.full((len(self.keys) + 1, len(keys)), other, np.float32)  # the last row is for unknown keys
+        for k, (own, value) in enumerate(zip(keys, values, strict=True)):
+            self.values[np.searchsorted(self.keys, own), k] = value
 
-    p = np.full(len(hashes[0]), 1 / _CHARACTERS)
-    for n, level in enumerate(levels, 1):
-        p = found(level.grams, level.shares, hashes[n], 0) + found(level.contexts, level.rest, before[n - 1], 1) * p
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, wanted)
+        known = self.keys[np.minimum(at, len(self.keys) - 1)] == wanted
+        return self.values[np.where(known, at, len(self.keys))]
+
+
+def merged(models: list[list[Level]]) -> list[tuple[Table, Table]]:
+    """For each order the shares of n-grams and the rests of contexts in all languages."""
+    return [
+        (Table([x.grams for x in own], [x.shares for x in own], 0), Table([x.contexts for x in own], [x.rest for x in own], 1))
+        for own in zip(*models, strict=True)
+    ]
+
+
+def bits(tables: list[tuple[Table, Table]], codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Bits that each language (column) needs for each scored character."""
+    grams, before = _hashes(codes, places), _hashes(codes, places - 1)
+    p = np.full((len(places), 1), 1 / _CHARACTERS, np.float32)
+    for n, (shares, rests) in enumerate(tables, 1):
+        p = shares.find(grams[n]) + rests.find(before[n - 1]) * p
     return -np.log2(p)
 
 
@@ -117,38 +138,42 @@ class Models:
 class Scorer:
     """Bits of texts under every model, with remembered words."""
 
-    def __init__(self, levels: list[list[Level]]):
-        self.levels = levels
+    def __init__(self, models: list[list[Level]]):
+        self.languages = len(models)
+        self.tables = merged(models)
         self.forget()
 
     def forget(self) -> None:
         self.row: dict[str, int] = {}
-        self.scores = np.zeros((0, len(self.levels) + 1))
+        self.scores = np.zeros((0, self.languages + 1), np.float32)
 
     def totals(self, texts: list[str | None]) -> np.ndarray:
         """Per text its bits under each model; in the last column the number of characters scored."""
+        parts = [self._totals(texts[i : i + TOGETHER]) for i in range(0, len(texts), TOGETHER)]
+        return np.concatenate([np.zeros((0, self.languages + 1)), *parts])
+
+    def _totals(self, texts: list[str | None]) -> np.ndarray:
         words = [(t or "").split() for t in texts]
-        new = {w for line in words for w in line if w not in self.row}
+        new = list({w for line in words for w in line if w not in self.row})
         if len(self.row) + len(new) > CACHE:
             self.forget()
-            new = {w for line in words for w in line}
-        if new:
-            self.row.update(zip(new, range(len(self.row), len(self.row) + len(new)), strict=True))
-            self.scores = np.concatenate((self.scores, self._score(list(new))))
-        out = np.zeros((len(texts), len(self.levels) + 1))
+            new = list({w for line in words for w in line})
+        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new)), strict=True))
+        self.scores = np.concatenate((self.scores, *(self._score(new[i : i + NEW]) for i in range(0, len(new), NEW))))
+        out = np.zeros((len(texts), self.languages + 1))
         for i, line in enumerate(words):
-            out[i] = self.scores[np.fromiter(map(self.row.__getitem__, line), np.int64, len(line))].sum(0)
+            out[i] = self.scores[np.fromiter(map(self.row.__getitem__, line), np.int64, len(line))].sum(0, np.float64)
         return out
 
     def _score(self, words: list[str]) -> np.ndarray:
         parts = [_LETTERS(w.lower()) for w in words]
-        out = np.zeros((len(words), len(self.levels) + 1))
+        out = np.zeros((len(words), self.languages + 1), np.float32)
         codes, places = _codes([p for line in parts for p in line])
-        if len(places):
+        if len(places) and self.languages:
             word = np.repeat(np.arange(len(words)), [sum(len(p) + 1 for p in line) for line in parts])
-            hashes, before = _hashes(codes, places), _hashes(codes, places - 1)
-            for k, levels in enumerate(self.levels):
-                out[:, k] = np.bincount(word, bits(levels, hashes, before), len(words))
+            each = bits(self.tables, codes, places)
+            for k in range(self.languages):
+                out[:, k] = np.bincount(word, each[:, k], len(words))
             out[:, -1] = np.bincount(word, minlength=len(words))
         return out
 
@@ -168,9 +193,9 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, quantile: float = 0.99, slack
     """
     usable = labelled.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & (F.char_length("text") <= SAMPLE_LENGTH) & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    drawn = usable.join(counts, "lang").where(draw * F.col("n") < sample).select("lang", "text", F.xxhash64("doc_id", F.lit(1)).alias("draw"))
+    drawn = usable.join(F.broadcast(counts), "lang").where(draw * F.col("n") < sample).select("lang", "text", F.xxhash64("doc_id", F.lit(1)).alias("draw"))
 
     def learned(texts: pd.DataFrame) -> pd.DataFrame:
         """The arrays of one language's model, and its held back texts."""

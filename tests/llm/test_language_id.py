@@ -1,7 +1,7 @@
 import random
 import zlib
 
-from harborlens.llm.language_id import _CHARACTERS, _codes, _hashes, bits, drop_unknown_languages, fit, learn, predict
+from harborlens.llm.language_id import _CHARACTERS, _codes, bits, drop_unknown_languages, fit, learn, merged, predict
 
 
 def held_out(row):
@@ -24,7 +24,7 @@ def test_probabilities_of_next_characters_sum_to_one():
     seen = "thecasonmfl"
     words = [*(f"th{c}" for c in seen), "thq", "th"]
     codes, places = _codes(words)
-    p = 2 ** -bits(levels, _hashes(codes, places), _hashes(codes, places - 1))
+    p = 2 ** -bits(merged([levels]), codes, places)[:, 0]
     third = p[2::4]  # each of these words, and the end of the last, has four scored places
     unseen = third[len(seen)] * (_CHARACTERS - len(seen) - 1)
     assert abs(sum(third) - third[len(seen)] + unseen - 1) < 1e-3
