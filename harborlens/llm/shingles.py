@@ -7,7 +7,7 @@ from hashlib import blake2b
 import numpy as np
 
 WORDS = 5
-_CACHE = 1 << 20
+_CACHE = 1 << 18
 
 
 class _WordHashes(dict):

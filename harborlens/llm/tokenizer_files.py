@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -47,9 +47,13 @@ class ByteLevelTokenizer:
         ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
         self.size = max([*ranks.values(), *special.values()]) + 1
         self._fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._exact = Tokenizer.from_buffer(content)
+        self._content = content
         self.ranks = ranks
 
+    @cached_property
+    def _exact(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self._content)
+
     def ids(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, np.uint32)
