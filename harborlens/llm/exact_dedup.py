@@ -96,8 +96,8 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_last_of_equal_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per text: the one with the largest ``doc_id``.
 
-    Rows with a null ``doc_id`` stay, and so do rows that repeat both ``doc_id`` and text.
+    Rows with a null ``doc_id`` stay. Where an id repeats, its rows stay together: all of
+    them if the text of any is kept.
     """
-    dropped = stored(exact_duplicates(docs).where("NOT kept").select("doc_id", "text_sha256").distinct(), "dropped")
-    same_text = F.sha2(normalized(docs["text"]), 256) == dropped["text_sha256"]
-    return docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & same_text, "left_anti")
+    ids = exact_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return docs.join(stored(ids.where("NOT kept").select("doc_id"), "dropped"), "doc_id", "left_anti")
