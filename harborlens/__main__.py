@@ -2,7 +2,7 @@
 
 Commands:
   run          feed -> full refresh of the warehouse -> five reports
-  incremental  append the feed lines newer than the warehouse's last load
+  incremental  append the feed lines newer than the warehouse's last load; the feed needs a seq column
   reports      five reports from a stored warehouse
   audit        key, reference and date-order violations of a stored warehouse
   staleness    per departure month, feed lines that landed after their predicted arrival
@@ -18,7 +18,6 @@ from harborlens.operators.volumes import late_lines_by_month
 from harborlens.plans import pipeline
 from harborlens.session import build_session
 from harborlens.sources.feed import read_feed
-from harborlens.sources.reports import write_reports
 from harborlens.sources.warehouse import Warehouse
 
 
@@ -27,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["run", "incremental", "reports", "audit", "staleness"])
     parser.add_argument("--feed", help="path of the shipment feed")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the feed")
+    parser.add_argument("--multiline", action="store_true", help="CSV fields in quotes may hold line breaks")
+    parser.add_argument("--invoices", help="Parquet table of real costs by feed line; without it costs are synthetic")
     parser.add_argument("--warehouse", help="root path of the warehouse tables")
     parser.add_argument("--variant", default="pipeline", choices=["pipeline", "standalone"])
     parser.add_argument("--reports", help="folder for the report datasets")
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "staleness":
         if not args.feed or not args.reports:
             parser.error("--feed and --reports are required")
-        feed = read_feed(spark, args.feed, fmt=args.format, keep=("received_at",))
+        feed = read_feed(spark, args.feed, fmt=args.format, seq=None, keep=("received_at",))
         target = f"{args.reports.rstrip('/')}/late_lines_by_month"
         late_lines_by_month(drop_incomplete(feed)).write.mode("overwrite").parquet(target)
         print(f"late_lines_by_month\t{spark.read.parquet(target).count()}")
@@ -48,11 +49,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command in ("run", "incremental"):
         if not args.feed:
             parser.error("--feed is required")
-        feed = read_feed(spark, args.feed, fmt=args.format)
+        feed = read_feed(spark, args.feed, fmt=args.format, multiline=args.multiline)
         if args.command == "run":
             if not args.reports:
                 parser.error("--reports is required")
-            written = pipeline.run_pipeline(spark, feed, warehouse, args.reports, args.seed)
+            invoices = spark.read.parquet(args.invoices) if args.invoices else None
+            written = pipeline.run_pipeline(spark, feed, warehouse, args.reports, args.seed, invoices)
             for name, rows in written.items():
                 print(f"{name}\t{rows}")
         else:
@@ -61,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "reports":
         if not args.reports:
             parser.error("--reports is required")
-        for name, rows in write_reports(pipeline.dashboard_reports(*warehouse.tables()), args.reports).items():
+        for name, rows in pipeline.write_dashboard(*warehouse.tables(), args.reports).items():
             print(f"{name}\t{rows}")
     else:
         for row in audit_warehouse(*warehouse.tables()).collect():

@@ -64,6 +64,25 @@ def instant_micros(text: Column | str) -> Column:
     return F.when(text.rlike(DATE_TEXT_PATTERN), micros)
 
 
+def below_micros(text: Column | str) -> Column:
+    """Digits of a date text's fraction after the sixth, without closing zeros: what ``instant_micros`` leaves out."""
+    return F.rtrim(F.regexp_extract(_col(text), r"\.\d{6}(\d+)", 1), F.lit("0"))
+
+
+def arrives_before(departure: Column | str, arrival: Column | str) -> Column:
+    """Whether the arrival is strictly earlier, to the last digit given; null when either text fails."""
+    lead = lead_micros(departure, arrival)
+    return (lead < 0) | ((lead == 0) & (below_micros(arrival) < below_micros(departure)))
+
+
+def _lead_days(departure: Column | str, arrival: Column | str) -> Column:
+    def rest(text: Column | str) -> Column:
+        return F.concat(F.lit("0."), below_micros(text), F.lit("0")).cast("double")
+
+    micros = lead_micros(departure, arrival).cast("double") + (rest(arrival) - rest(departure))
+    return micros / F.lit(float(MICROS_PER_DAY))
+
+
 def lead_micros(departure: Column | str, arrival: Column | str) -> Column:
     """Signed microseconds from departure to arrival; null when either text fails."""
     return instant_micros(arrival) - instant_micros(departure)
@@ -71,12 +90,12 @@ def lead_micros(departure: Column | str, arrival: Column | str) -> Column:
 
 def lead_time(departure: Column | str, arrival: Column | str) -> Column:
     """Signed, fractional lead time in days of 86,400 s (double)."""
-    return lead_micros(departure, arrival).cast("double") / F.lit(float(MICROS_PER_DAY))
+    return _lead_days(departure, arrival)
 
 
 def abs_lead_time(departure: Column | str, arrival: Column | str) -> Column:
     """Absolute lead time in days: an arrival before departure counts as a duration."""
-    return F.abs(lead_micros(departure, arrival)).cast("double") / F.lit(float(MICROS_PER_DAY))
+    return F.abs(_lead_days(departure, arrival))
 
 
 _EPOCH_WALL_CLOCK = "1970-01-01 00:00:00"

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harborlens.functions.dates import MICROS_PER_DAY, lead_micros
+from harborlens.functions.dates import MICROS_PER_DAY, arrives_before, lead_micros
 from harborlens.functions.numbers import (
     EXACT,
     exact_sum,
@@ -149,14 +149,14 @@ def route_lead_times(shipments: DataFrame, ports: DataFrame) -> DataFrame:
 def chronology_by_origin(shipments: DataFrame, ports: DataFrame) -> DataFrame:
     """Per origin name: shipments, those arriving before departure, those with an unreadable date."""
     rows = with_origin(shipments.select("shipment_id", "origin_port_id", "departure_date", "arrival_date"), ports)
-    lead = F.col("_lead")
+    early = F.col("_early")
     return (
-        rows.withColumn("_lead", lead_micros("departure_date", "arrival_date"))
+        rows.withColumn("_early", arrives_before("departure_date", "arrival_date"))
         .groupBy("Origin_Port")
         .agg(
             F.count(F.lit(1)).alias("shipments"),
-            F.count(F.when(lead < 0, 1)).alias("reversed"),
-            F.count(F.when(lead.isNull(), 1)).alias("unparseable"),
+            F.count(F.when(early, 1)).alias("reversed"),
+            F.count(F.when(early.isNull(), 1)).alias("unparseable"),
         )
     )
 

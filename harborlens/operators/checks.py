@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harborlens.functions.dates import lead_micros
+from harborlens.functions.dates import arrives_before
 
 
 def _violation(table: str, check: str, count: DataFrame, column: str = "constraint_name") -> DataFrame:
@@ -71,23 +71,22 @@ def check_integrity(ports: DataFrame, shipments: DataFrame, costs: DataFrame, co
     )
 
 
-def chronology(lead: Column | str) -> Column:
-    """``unparseable`` for a null lead time (a date null or unreadable), ``reversed`` when negative, else ``ok``."""
-    lead = F.col(lead) if isinstance(lead, str) else lead
-    return F.when(lead.isNull(), F.lit("unparseable")).when(lead < 0, F.lit("reversed")).otherwise(F.lit("ok"))
+def chronology(departure: Column | str, arrival: Column | str) -> Column:
+    """``unparseable`` where a date is null or unreadable, ``reversed`` where arrival is earlier, else ``ok``."""
+    early = arrives_before(departure, arrival)
+    return F.when(early.isNull(), F.lit("unparseable")).when(early, F.lit("reversed")).otherwise(F.lit("ok"))
 
 
 def check_chronology(shipments: DataFrame) -> DataFrame:
     """Each shipment labelled ``ok``, ``reversed`` or ``unparseable``."""
-    with_lead = shipments.select("shipment_id", lead_micros("departure_date", "arrival_date").alias("_lead"))
-    return with_lead.select("shipment_id", chronology("_lead").alias("chronology"))
+    return shipments.select("shipment_id", chronology("departure_date", "arrival_date").alias("chronology"))
 
 
 def audit_warehouse(ports: DataFrame, shipments: DataFrame, costs: DataFrame) -> DataFrame:
     """The integrity checks plus unique port names and the two date-order checks."""
-    lead = F.col("_lead")
-    dates = shipments.select(lead_micros("departure_date", "arrival_date").alias("_lead")).agg(
-        F.count(F.when(lead < 0, 1)).alias("_reversed"), F.count(F.when(lead.isNull(), 1)).alias("_unparseable")
+    label = F.col("chronology")
+    dates = check_chronology(shipments).agg(
+        F.count(F.when(label == "reversed", 1)).alias("_reversed"), F.count(F.when(label == "unparseable", 1)).alias("_unparseable")
     )
     return _union(
         [

@@ -39,16 +39,21 @@ def first_mentions(complete: DataFrame) -> DataFrame:
     ``(role_rank, seq)`` is unique per name: line ``seq`` has one origin and
     one destination, and a self route's name is first met as the origin.
     """
+    none = F.lit(None).cast("long")
     mentions = complete.select(
         F.inline(
             F.array(
-                F.struct(F.lit(0).alias("role_rank"), F.col("seq"), F.col("Origin_Port").alias("port_name")),
-                F.struct(F.lit(1).alias("role_rank"), F.col("seq"), F.col("Destination_Port").alias("port_name")),
+                F.struct(F.col("Origin_Port").alias("port_name"), F.col("seq").alias("as_origin"), none.alias("as_destination")),
+                F.struct(F.col("Destination_Port").alias("port_name"), none.alias("as_origin"), F.col("seq").alias("as_destination")),
             )
         )
     )
-    return mentions.groupBy("port_name").agg(F.min(F.struct("role_rank", "seq")).alias("first")).select(
-        "port_name", F.col("first.role_rank").alias("role_rank"), F.col("first.seq").alias("seq")
+    # Two plain minima, unlike the minimum of a struct, are combined by hash and need no sort.
+    firsts = mentions.groupBy("port_name").agg(F.min("as_origin").alias("as_origin"), F.min("as_destination").alias("as_destination"))
+    return firsts.select(
+        "port_name",
+        F.when(F.col("as_origin").isNull(), 1).otherwise(0).alias("role_rank"),
+        F.coalesce("as_origin", "as_destination").alias("seq"),
     )
 
 

@@ -2,8 +2,8 @@
 
 Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary,
 merged across tasks): with ``accuracy`` A the rank error is at most n/A and
-every answer is a value of the input. Distinct counts use HyperLogLog++
-(``approx_count_distinct``), corrected to the exact count for small groups.
+every answer is a value of the input. Distinct counts use HyperLogLog
+sketches, which are exact for small groups.
 """
 
 from __future__ import annotations
@@ -18,11 +18,8 @@ from harborlens.operators.joins import with_origin
 
 # Rank error 1/10,000 of n: well inside the 0.5% and 1% the reports allow.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
-# Groups whose estimate is under this are recounted exactly; any true count
-# below 100 stays far below it at 1% relative error.
-EXACT_BELOW = 1_000
+# The distinct-count sketch has 2 ** 14 registers: a relative error of about 0.6%.
+SKETCH_BITS = 14
 
 
 def _days(micros_col) -> "F.Column":
@@ -62,32 +59,12 @@ def approx_total_cost_quantiles(costs: DataFrame) -> DataFrame:
 def approx_distinct_tracking_numbers(complete: DataFrame) -> DataFrame:
     """Per origin name: complete lines (exact) and an estimate of distinct tracking numbers.
 
-    The HyperLogLog++ sketch answers large groups within a few percent. A
-    group whose estimate is small is recounted exactly: its distinct
-    ``(origin, tracking number)`` pairs are few, so partial aggregation keeps
-    that second shuffle tiny however many lines the group has.
+    One pass builds a mergeable sketch per origin. It keeps single hashes as long as
+    they are few, so small groups come out exact but for a clash of hashes.
     """
-    lines = complete.select("Origin_Port", "Shipment_ID")
-    sketch = lines.groupBy("Origin_Port").agg(
-        F.count(F.lit(1)).alias("Lines"), F.approx_count_distinct("Shipment_ID", DISTINCT_RSD).alias("_estimate")
-    )
-    # The filter reads ``Lines`` (always at least 1) so that both uses of the
-    # sketch keep the same aggregate; Spark then computes it once and reuses
-    # its shuffle instead of scanning the feed a third time.
-    small = sketch.filter((F.col("_estimate") < EXACT_BELOW) & (F.col("Lines") > 0)).select("Origin_Port")
-    exact = (
-        lines.filter(F.col("Shipment_ID").isNotNull())
-        .join(small, "Origin_Port", "left_semi")
-        .distinct()
-        .groupBy("Origin_Port")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, "Origin_Port", "left").select(
-        "Origin_Port",
-        "Lines",
-        F.coalesce(F.col("_exact"), F.when(F.col("_estimate") >= EXACT_BELOW, F.col("_estimate")), F.lit(0))
-        .cast("long")
-        .alias("Distinct_Tracking_Numbers"),
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("Shipment_ID", SKETCH_BITS))
+    return complete.groupBy("Origin_Port").agg(
+        F.count(F.lit(1)).alias("Lines"), F.coalesce(distinct, F.lit(0)).cast("long").alias("Distinct_Tracking_Numbers")
     )
 
 

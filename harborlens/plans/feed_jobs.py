@@ -169,6 +169,15 @@ def feed_reports(spark: SparkSession, folder: str, root: str | None = None) -> D
     return pipeline.stack_reports(reports, ("origin_time", "destination_density", "popular_routes")).drop("share_pct")
 
 
+def invoiced_feed_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Feed and freight invoices to warehouse to the five written reports, all with real costs."""
+    base = root or work_dir(spark, "invoiced_reports", fresh=True)
+    invoices = read_table(spark, folder, "freight_invoices")
+    pipeline.run_pipeline(spark, feed(spark, folder), Warehouse(spark, f"{base}/warehouse"), f"{base}/reports", invoices=invoices)
+    reports = {name: read_report(spark, f"{base}/reports", name).withColumn("report", F.lit(name)) for name in pipeline.REPORTS}
+    return pipeline.stack_reports(reports)
+
+
 def route_teu_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per route label of complete lines: lines, lines with a readable TEU, and their total TEU."""
     return volumes.route_teu_volume(complete_lines(spark, folder, ("TEU",)))

@@ -20,7 +20,7 @@ from harborlens.operators.ranking import busiest_destinations, slowest_origins,
 from harborlens.operators.shipments import build_shipments
 from harborlens.sources.feed import normalize_feed
 from harborlens.sources.reports import write_reports
-from harborlens.sources.warehouse import Warehouse
+from harborlens.sources.warehouse import Warehouse, path_exists
 
 REPORTS = ("origin_cost", "origin_time", "destination_density", "popular_routes", "cost_breakdown")
 
@@ -43,8 +43,32 @@ def _write_numbered_ports(warehouse: Warehouse, firsts: DataFrame, start, overwr
         firsts.unpersist()
 
 
-def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> DataFrame:
-    """Full refresh: ports, shipments and synthetic costs replace the stored tables.
+def _record_load(warehouse: Warehouse, overwrite: bool) -> None:
+    """Note in the ``loads`` log how far the stored tables are complete, costs included."""
+    stored = warehouse.table("shipments").agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("shipments"))
+    log = stored.withColumn("loaded_at", F.current_timestamp())
+    log.write.mode("overwrite" if overwrite else "append").parquet(_loads(warehouse))
+
+
+def _loads(warehouse: Warehouse) -> str:
+    return f"{warehouse.path('shipments').rstrip('/')}_loads"
+
+
+def invoiced_costs(shipments: DataFrame, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cost rows of ``invoices(invoice_id, feed_seq, <amounts>)`` for stored shipments, and the invoices that match none."""
+    lines = shipments.select(F.col("seq").alias("feed_seq"), "shipment_id")
+    matched = invoices.join(lines, "feed_seq").select(
+        F.col("invoice_id").alias("cost_id"), "shipment_id", "freight_cost", "custom_fee", "inland_transport"
+    )
+    return matched, invoices.join(lines, "feed_seq", "left_anti")
+
+
+def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42, invoices: DataFrame | None = None) -> DataFrame:
+    """Full refresh: ports, shipments and costs replace the stored tables.
+
+    Costs come from ``invoices`` (``invoice_id``, ``feed_seq`` and the three amounts);
+    those of no stored shipment are set aside in ``<costs>_unmatched``. Only without
+    ``invoices`` every shipment gets synthetic costs.
 
     ``feed`` is a normalised feed; reading it fails on a missing path before
     anything is replaced. Keys follow feed order, so a rerun on the same feed
@@ -55,7 +79,13 @@ def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> Dat
     ports = warehouse.table("ports")
     warehouse.overwrite("shipments", build_shipments(complete, ports))
     shipments = warehouse.table("shipments")
-    warehouse.overwrite("costs", synthesize_costs(shipments, seed))
+    if invoices is None:
+        warehouse.overwrite("costs", synthesize_costs(shipments, seed))
+    else:
+        matched, unmatched = invoiced_costs(shipments, invoices)
+        warehouse.overwrite("costs", matched)
+        unmatched.write.mode("overwrite").parquet(f"{warehouse.path('costs').rstrip('/')}_unmatched")
+    _record_load(warehouse, overwrite=True)
     return warehouse.table("shipments")
 
 
@@ -65,9 +95,9 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
     Steps, each safe to repeat, so a failed run resumes without duplicates:
     new port names get the ids after the largest one (origins by seq before
     destinations); new complete lines get shipment ids after the largest one
-    by seq; shipments without a cost row get synthetic costs; the new
-    high-water mark is appended to the ``loads`` log. A rerun with no new
-    lines changes nothing. Returns the stored shipments.
+    by seq; shipments above the last completed load that have no cost row get
+    synthetic costs; the new high-water mark is appended to the ``loads`` log. A
+    rerun with no new lines changes nothing. Returns the stored shipments.
     """
     stored = warehouse.table("shipments")
     # The high-water mark is fetched as a literal so the filter reaches the
@@ -82,17 +112,21 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
     _write_numbered_ports(warehouse, new_names, start_port, overwrite=False)
 
     ports = warehouse.table("ports")
-    start_id = stored.agg(F.coalesce(F.max("shipment_id"), F.lit(0))).scalar()
-    warehouse.append("shipments", build_shipments(new_lines, ports, start_id))
-
-    shipments = warehouse.table("shipments")
-    unbilled = shipments.join(lacking_costs(shipments, warehouse.table("costs")), "shipment_id", "left_semi")
+    start_id = stored.agg(F.coalesce(F.max("shipment_id"), F.lit(0))).first()[0]
+    # Ids are dense, so the number of shipments at the end of a load is its last id.
+    # A load that stopped before its end left later shipments, which may lack costs.
+    logged = path_exists(warehouse.spark, _loads(warehouse))
+    done = warehouse.spark.read.parquet(_loads(warehouse)).agg(F.max("shipments")).first()[0] if logged else start_id
+    warehouse.append("shipments", build_shipments(new_lines, ports, F.lit(start_id)))
+
+    # Literal bounds reach the scans, so tables of earlier loads are skipped.
+    recent = F.col("shipment_id") > F.lit(done)
+    shipments = warehouse.table("shipments").where(recent)
+    if shipments.isEmpty():
+        return warehouse.table("shipments")
+    unbilled = lacking_costs(shipments, warehouse.table("costs").where(recent))
     warehouse.append("costs", synthesize_costs(unbilled, seed))
-
-    log = f"{warehouse.path('shipments').rstrip('/')}_loads"
-    shipments.agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("shipments")).withColumn(
-        "loaded_at", F.current_timestamp()
-    ).write.mode("append").parquet(log)
+    _record_load(warehouse, overwrite=False)
     return warehouse.table("shipments")
 
 
@@ -116,13 +150,15 @@ def _report_rows(df: DataFrame, name: str, label: str, shipments: str | None, va
     )
 
 
-def dashboard_reports(ports: DataFrame, shipments: DataFrame, costs: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+def dashboard_reports(
+    ports: DataFrame, shipments: DataFrame, costs: DataFrame, k: int = 10, kpis: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The five dashboard reports, each with a ``rank`` column, in the common row shape.
 
-    Shape: ``report, rank, label, shipments, value, share_pct``. The origin
-    reports share one aggregation; Spark reuses its shuffle for both.
+    Shape: ``report, rank, label, shipments, value, share_pct``. ``kpis`` may give the
+    measures per origin, which two reports rank, where they are at hand.
     """
-    kpis = origin_kpis(shipments, ports, costs)
+    kpis = kpis or origin_kpis(shipments, ports, costs)
     cost_top = with_rank(top_cost_origins(kpis, k), "Avg_Total_Cost_USD", "Origin_Port")
     time_top = with_rank(slowest_origins(kpis, k), "Avg_Lead_Time_Days", "Origin_Port")
     dest_top = with_rank(busiest_destinations(destination_counts(shipments, ports), k), "Inbound_Shipments", "Destination_Port")
@@ -146,11 +182,29 @@ def stack_reports(reports: dict[str, DataFrame], names: tuple[str, ...] = REPORT
     return reduce(DataFrame.unionByName, [reports[n].select(*columns) for n in names])
 
 
-def run_pipeline(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, reports_dir: str, seed: int = 42) -> dict[str, int]:
-    """The whole run: full refresh of the warehouse, then the five reports written as datasets."""
-    load_warehouse(feed, warehouse, seed)
-    reports = dashboard_reports(*warehouse.tables())
-    return write_reports(reports, reports_dir)
+def write_dashboard(ports: DataFrame, shipments: DataFrame, costs: DataFrame, reports_dir: str) -> dict[str, int]:
+    """Write the five reports; the measures per origin, one row each, are computed once for both of their reports."""
+    kpis = origin_kpis(shipments, ports, costs).persist()
+    try:
+        return write_reports(dashboard_reports(ports, shipments, costs, kpis=kpis), reports_dir)
+    finally:
+        kpis.unpersist()
+
+
+def run_pipeline(
+    spark: SparkSession,
+    feed: DataFrame,
+    warehouse: Warehouse,
+    reports_dir: str,
+    seed: int = 42,
+    invoices: DataFrame | None = None,
+) -> dict[str, int]:
+    """The whole run: full refresh of the warehouse, then the five reports written as datasets.
+
+    Costs are those of ``invoices``, and synthetic only without them.
+    """
+    load_warehouse(feed, warehouse, seed, invoices)
+    return write_dashboard(*warehouse.tables(), reports_dir)
 
 
 __all__ = [
@@ -160,5 +214,6 @@ __all__ = [
     "load_warehouse",
     "run_pipeline",
     "split_quarantine",
+    "write_dashboard",
     "stack_reports",
 ]

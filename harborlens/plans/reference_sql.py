@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from harborlens.functions.dates import DATE_TEXT_PATTERN
 from harborlens.functions.text import MISSING_TOKENS
-from harborlens.operators.volumes import TEU_TEXT
 
 _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
 _DAY_US = 86_400_000_000
@@ -492,7 +491,7 @@ ROUTE_TEU_VOLUME_SQL = f"""WITH feed AS (
 complete AS (SELECT * FROM feed WHERE Origin_Port IS NOT NULL AND Destination_Port IS NOT NULL
              AND Date IS NOT NULL AND Predicted_ETA_Date IS NOT NULL),
 r AS (SELECT Origin_Port || ' ➔ ' || Destination_Port AS Route,
-             CASE WHEN regexp_matches(TEU, '{TEU_TEXT}') THEN CAST(TEU AS DECIMAL(12,3)) END AS teu
+             CASE WHEN regexp_matches(TEU, '^[0-9]+([.][0-9]+)?$') THEN CAST(TEU AS DECIMAL(38,12)) END AS teu
       FROM complete)
 SELECT Route, count(*) AS Total_Shipments, count(teu) AS TEU_Lines, CAST(coalesce(sum(teu), 0) AS DOUBLE) AS Total_TEU
 FROM r GROUP BY Route"""

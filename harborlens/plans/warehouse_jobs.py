@@ -19,7 +19,6 @@ from harborlens.operators import costs as cost_ops
 from harborlens.plans import pipeline
 from harborlens.session import work_dir
 from harborlens.sources.reports import read_report
-from harborlens.sources.reports import write_reports as write_report_sets
 from harborlens.sources.tables import WAREHOUSE_TABLES, read_table, table_path, warehouse_tables
 from harborlens.sources.warehouse import TABLES, Warehouse
 
@@ -285,21 +284,17 @@ def query_warehouse(spark: SparkSession, folder: str, statement: str = DEFAULT_S
     return standalone_warehouse(spark, folder).sql(statement)
 
 
-def _reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return pipeline.dashboard_reports(*warehouse_tables(spark, folder))
-
-
 def write_reports(spark: SparkSession, folder: str, reports_dir: str | None = None) -> DataFrame:
     """Write the five reports as datasets, replacing earlier ones; rows written per report."""
     out = reports_dir or work_dir(spark, "reports", fresh=True)
-    written = write_report_sets(_reports(spark, folder), out)
+    written = pipeline.write_dashboard(*warehouse_tables(spark, folder), out)
     return spark.createDataFrame(list(written.items()), "report string, rows bigint")
 
 
 def warehouse_reports(spark: SparkSession, folder: str, reports_dir: str | None = None) -> DataFrame:
     """The five dashboard reports, each written as its own dataset, stacked in one frame."""
     out = reports_dir or work_dir(spark, "warehouse_reports", fresh=True)
-    write_report_sets(_reports(spark, folder), out)
+    pipeline.write_dashboard(*warehouse_tables(spark, folder), out)
     parts = {name: read_report(spark, out, name).withColumn("report", F.lit(name)) for name in pipeline.REPORTS}
     return pipeline.stack_reports(parts)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlens.functions.text import null_if_missing
+from harborlens.operators.keys import number_by_content
 from harborlens.schemas import FEED_FIELDS
 
 
@@ -15,12 +16,15 @@ def normalize_feed(
     """Keep the feed fields by name, as text, with missing-value tokens turned into null.
 
     Values are otherwise unchanged: no trimming, case and Unicode form kept.
-    ``seq`` numbers the lines in landing order; pass ``None`` when the input
-    has no such column and the file order is not needed. ``extra`` names
+    ``seq`` numbers the lines in landing order. Where the input has no such
+    column, lines are numbered by their content; pass ``None`` where no numbers
+    are needed. ``extra`` names
     further feed fields to keep, cleansed the same way (e.g. ``TEU``);
     ``keep`` names columns kept with their own type (e.g. ``received_at``).
     """
     fields = [null_if_missing(F.col(name).cast("string")).alias(name) for name in FEED_FIELDS + tuple(extra)]
+    if seq and seq not in raw.columns:
+        return number_by_content(raw.select(*fields, *keep)).select("seq", *FEED_FIELDS, *extra, *keep)
     keys = [F.col(seq).cast("long").alias("seq")] if seq else []
     return raw.select(*keys, *fields, *keep)
 

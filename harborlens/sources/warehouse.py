@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harborlens.schemas import WAREHOUSE_SCHEMAS
@@ -56,7 +57,7 @@ class Warehouse:
         return path_exists(self.spark, self.paths[table])
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.paths[table])
+        return self.spark.read.schema(self.schemas[table]).parquet(self.paths[table])
 
     def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return tuple(self.table(t) for t in TABLES)
@@ -80,12 +81,19 @@ class Warehouse:
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows in one write job."""
-        rows.select(*self.schemas[table].fieldNames()).write.mode("overwrite").parquet(self.paths[table])
+        self._typed(table, rows).write.mode("overwrite").parquet(self.paths[table])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Bulk-append rows, keeping what the table already holds."""
-        names = self.schemas[table].fieldNames()
-        rows.select(*[c for c in names if c in rows.columns]).write.mode("append").parquet(self.paths[table])
+        self._typed(table, rows).write.mode("append").parquet(self.paths[table])
+
+    def _typed(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns and types; missing columns are null, unknown ones raise."""
+        fields = self.schemas[table].fields
+        unknown = set(rows.columns) - {f.name for f in fields}
+        if unknown:
+            raise ValueError(f"{table} has no columns {sorted(unknown)}")
+        return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL over the stored tables, visible as ``ports``, ``shipments`` and ``costs``."""

@@ -62,13 +62,12 @@ def test_keys_use_no_global_window_over_rows(spark, data_root):
     assert "row_number() windowspecdefinition(_bucket" in text
 
 
-def test_distinct_sketch_is_computed_once(spark, data_root):
+def test_distinct_sketch_scans_the_feed_once(spark, data_root):
     df = feed_jobs.approx_distinct_tracking_numbers(spark, f"{data_root}/sf0.001")
     df.collect()
     final = plan_text(df).split("== Initial Plan ==")[0]
-    # The sketch and the exact recount scan the feed; the sketch's second use reuses its shuffle.
-    assert "ReusedExchange" in final
-    assert final.count("FileScan parquet") == 2
+    assert final.count("Scan parquet") == 1 and "Join" not in final
+
 
 
 def test_name_variants_fold_each_name_once(spark, data_root):
