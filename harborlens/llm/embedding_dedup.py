@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlens.llm.components import connected_components
+from harborlens.llm.skew import join_groups
 from harborlens.llm.storage import stored
 
 THRESHOLD = 0.95
@@ -136,10 +137,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.join(links, "node", "left").join(groups, F.col("node") == F.col("id"), "left").select(
         "vector",
+        "copies",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
     )
-    linked = rows.where("usable").join(known, "vector").select("vec_id", "n_links", "component_id")
+    total = nodes.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    linked = join_groups(rows.where("usable"), stored(known, "vector-groups"), ["vector"], "copies", total)
+    linked = linked.select("vec_id", "n_links", "component_id")
     alone = rows.where("NOT usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

@@ -8,7 +8,8 @@
    and chains those with equal keys. It compares the texts themselves, so a clash
    of keys never merges different texts. Keys with very many rows are spread over
    *lanes*, whose results are merged once each text is a single row.
-4. Each document looks up the chain entry of its text.
+4. Each document looks up the chain entry of its text; entries of texts with very
+   many copies are sent to the documents instead.
 
 Only DataFrame functions are used.
 """
@@ -20,14 +21,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harborlens.llm.skew import SHARE, join_groups
 from harborlens.llm.storage import documents, stored
 
 # Distinct keys in a bucket, at least. Larger tables get larger buckets, so that
 # the directory, which every task receives, has at most 2 ** DIRECTORY slots.
 CAPACITY = 4096
 DIRECTORY = 20
-# A key with more than this share of all rows is spread over lanes: fewer than 1 / SHARE keys.
-SHARE = 1 / 1024
 
 
 def normalized(text: Column) -> Column:
@@ -74,6 +74,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     counts = stored(entries.groupBy("key").agg(F.count("*").alias("n")), "key-counts")
     rows, keys = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     slots, bits = directory(counts, max(CAPACITY, (keys >> (DIRECTORY - 4)) + 1))
+    # A key with more rows than this is spread over lanes: fewer than 1 / SHARE keys.
     often = max(CAPACITY, int(rows * SHARE))
     hot = counts.where(F.col("n") > often).select("key", F.ceil(F.col("n") / often).cast("int").alias("lanes"))
 
@@ -83,9 +84,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     chain = owned.groupBy("bucket", "lane", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
     chain = chain.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "n")
     chain = chain.groupBy("key", "text_sha256").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    chain = stored(chain, "text-chains")
 
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return entries.join(chain, ["key", "text_sha256"]).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+    found = join_groups(entries, chain, ["key", "text_sha256"], "group_size", rows)
+    return found.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from harborlens.llm.components import connected_components
 from harborlens.llm.shingles import set_key, shingle_set
 from harborlens.llm.signature_tree import spanning_links
+from harborlens.llm.skew import join_groups
 from harborlens.llm.storage import documents, stored
 
 PERCENT = 75
@@ -53,15 +54,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     seen = stored(docs.mapInArrow(_sets_and_frequent, "doc_id long, n_shingles long, node long, token long, seen long"), "sets")
     rows = seen.where("token IS NULL").select("doc_id", "n_shingles", "node")
     linkable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = linkable.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    nodes = stored(linkable.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "nodes")
 
     cells = stored(_cells(docs, _frequent(seen)), "cells")
     links = stored(_links(docs, cells, nodes), "tree-links")
     groups = connected_components(links)
 
     merged = nodes.join(groups, nodes.first_id == groups.id, "left")
-    merged = merged.select("node", "n_shingles", F.coalesce("component_id", "first_id").alias("component_id"))
-    joined = linkable.join(merged, ["node", "n_shingles"]).select("doc_id", "n_shingles", "component_id")
+    merged = merged.select("node", "n_shingles", "copies", F.coalesce("component_id", "first_id").alias("component_id"))
+    total = nodes.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    joined = join_groups(linkable, stored(merged, "node-groups"), ["node", "n_shingles"], "copies", total)
+    joined = joined.select("doc_id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0 OR doc_id IS NULL")
     return joined.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
@@ -170,9 +173,9 @@ def _cells(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     met = met.withColumn("all_shared", F.sum("shared").over(Window.partitionBy("node", "size")))
     met = met.where(F.col("all_shared") >= F.greatest(F.lit(1), F.floor(3 * F.col("size") / 80)))
     met = stored(met.select("cell", "node", "size"), "meetings")
-    blocks = met.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = blocks.select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    placed = met.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    blocks = stored(met.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"), "cell-sizes")
+    blocks = blocks.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    placed = join_groups(met, blocks, ["cell"], "n", met.count()).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     unit = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
     return other.select(unit.alias("unit"), "node", F.col("size").alias("n_shingles"))
