@@ -32,6 +32,11 @@ CACHE = 1 << 18
 # Texts split into words at once, and new words scored at once: they bound a worker's memory.
 TOGETHER, NEW = 128, 1 << 13
 UNKNOWN = "und"
+# A long text is rejected only if it needs at least so many bits a letter more than usual,
+# however much alike the held back texts are.
+LEAST_EXCESS = 1.0
+# Letters from which on a text counts as long.
+LONG = 400
 # Share of a word's first-order probability that is spread over characters never seen.
 _CHARACTERS = 1 << 17
 _LETTERS = re.compile(r"[^\W\d_]+").findall
@@ -178,9 +183,9 @@ class Scorer:
         return out
 
 
-def _trust(n: np.ndarray) -> np.ndarray:
+def _trust(n: np.ndarray | int) -> np.ndarray:
     """Short texts stray further from the mean."""
-    return np.sqrt(np.minimum(n, 400))
+    return np.sqrt(np.minimum(n, LONG))
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE, quantile: float = 0.99, slack: float = 3.0) -> Models:
@@ -188,7 +193,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, quantile: float = 0.99, slack
 
     At most about ``sample`` texts of each language are used, chosen by a hash of
     ``doc_id``; a fifth of them only sets the limit of rejection: ``slack`` times the
-    ``quantile`` of how far their bits lie above the mean. Rows with nulls, texts
+    ``quantile`` of how far their bits lie above the mean, or LEAST_EXCESS. Rows with nulls, texts
     without letters and texts beyond SAMPLE_LENGTH characters are passed over.
     """
     usable = labelled.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
@@ -221,7 +226,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, quantile: float = 0.99, slack
         totals = scorer.totals(rows[(rows["lang"] == lang) & (rows["level"] < 0)]["text"].tolist())
         per_letter = totals[:, k] / totals[:, -1]
         mean[k] = np.median(per_letter)
-        excess[k] = slack * max(1.0, np.quantile((per_letter - mean[k]) * _trust(totals[:, -1]), quantile))
+        spread = np.quantile((per_letter - mean[k]) * _trust(totals[:, -1]), quantile)
+        excess[k] = max(LEAST_EXCESS * _trust(LONG), slack * spread)
     return Models(languages, models, mean, excess)
 
 
