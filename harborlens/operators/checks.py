@@ -1,8 +1,8 @@
 """Data checks of the warehouse: keys, not-null, references and date order.
 
 Parquet enforces no constraint, so these audits count violations instead.
-They only read: no table changes. Each check is an aggregate that Spark
-combines map-side; the reference checks are anti-joins on non-null ids.
+They only read: no table changes. Checks that need the same grouping share it,
+so shipments and costs are read twice each, however many checks there are.
 """
 
 from __future__ import annotations
@@ -15,37 +15,80 @@ from pyspark.sql import functions as F
 from harborlens.functions.dates import arrives_before
 
 
-def _violation(table: str, check: str, count: DataFrame, column: str = "constraint_name") -> DataFrame:
-    return count.select(
-        F.lit(table).alias("table_name"), F.lit(check).alias(column), F.col("violations").cast("long")
-    )
-
+def _listed(counts: DataFrame, checks: dict[str, tuple[str, Column]], column: str) -> DataFrame:
+    """One row per check, from a single aggregation: ``checks`` maps a check to its table and its count of violations."""
+    names = list(checks)
+    totals = counts.agg(*[F.coalesce(checks[n][1], F.lit(0)).cast("long").alias(n) for n in names])
+    rows = [F.struct(F.lit(checks[n][0]).alias("table_name"), F.lit(n).alias(column), F.col(n).alias("violations")) for n in names]
+    return totals.select(F.inline(F.array(*rows)))
 
-def _key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is null or shared with another row."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    bad = F.col(key).isNull() | (F.col("_rows") > 1)
-    return per_key.agg(F.coalesce(F.sum(F.when(bad, F.col("_rows"))), F.lit(0)).alias("violations"))
 
+def _rows_where(condition: Column, rows: str = "_rows") -> Column:
+    return F.sum(F.when(condition, F.col(rows)))
 
-def _shared_values(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose non-null value another row shares."""
-    per_value = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
-    return per_value.agg(F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).alias("violations"))
 
+def _key_check(df: DataFrame, table: str, key: str, column: str) -> DataFrame:
+    """Rows whose key is null or shared with another row."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return _listed(per_key, {"primary_key": (table, _rows_where(F.col(key).isNull() | (F.col("_rows") > 1)))}, column)
 
-def _nulls(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("violations"))
 
+def _port_checks(ports: DataFrame, column: str, unique_names: bool) -> DataFrame:
+    """Missing names and countries and, if asked for, rows whose name another row shares."""
+    country = F.col("country").isNull() if "country" in ports.columns else F.lit(False)
+    per_name = ports.groupBy("port_name").agg(F.count(F.lit(1)).alias("_rows"), F.count(F.when(country, 1)).alias("_no_country"))
+    checks = {"not_null_port_name": ("ports", _rows_where(F.col("port_name").isNull()))}
+    if "country" in ports.columns:
+        checks["not_null_country"] = ("ports", F.sum("_no_country"))
+    if unique_names:
+        checks["unique_port_name"] = ("ports", _rows_where(F.col("port_name").isNotNull() & (F.col("_rows") > 1)))
+    return _listed(per_name, checks, column)
 
-def _dangling(df: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Rows whose non-null reference matches no parent key."""
-    refs = df.select(F.col(fk).alias("_ref")).filter(F.col("_ref").isNotNull())
-    keys = parent.select(F.col(pk).alias("_ref"))
-    return refs.join(keys, "_ref", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
 
+def _route_checks(ports: DataFrame, shipments: DataFrame, column: str, dates: bool) -> DataFrame:
+    """References to ports and, if asked for, date order.
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+    Shipments are first counted per pair of ports (and date order), so only those counts meet the ports.
+    """
+    keys = ["origin_port_id", "dest_port_id"]
+    checks = {}
+    for check, key in (("fk_origin_port", keys[0]), ("fk_dest_port", keys[1])):
+        checks[check] = ("shipments", _rows_where(F.col(key).isNotNull() & F.col(f"_{key}").isNull()))
+    if dates:
+        shipments = shipments.withColumn("_order", chronology("departure_date", "arrival_date"))
+        keys.append("_order")
+        for label in ("reversed", "unparseable"):
+            checks[f"chronology_{label}"] = ("shipments", _rows_where(F.col("_order") == label))
+    routes = shipments.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    known = ports.select("port_id").distinct()
+    for key in keys[:2]:
+        found = known.select(F.col("port_id").alias(f"_{key}"))
+        routes = routes.join(found, F.col(key) == F.col(f"_{key}"), "left")
+    return _listed(routes, checks, column)
+
+
+def _shipment_id_checks(shipments: DataFrame, costs: DataFrame, column: str) -> DataFrame:
+    """Shipment keys and the cost rows' references to them, from one grouping of both tables' ids."""
+    ids = shipments.select("shipment_id", F.lit(1).alias("_shipment"))
+    ids = ids.unionByName(costs.select("shipment_id", F.lit(0).alias("_shipment")))
+    per_id = ids.groupBy("shipment_id").agg(F.sum("_shipment").alias("_shipments"), F.count(F.lit(1)).alias("_all"))
+    per_id = per_id.withColumn("_costs", F.col("_all") - F.col("_shipments"))
+    missing = F.col("shipment_id").isNull()
+    checks = {
+        "primary_key": ("shipments", _rows_where(missing | (F.col("_shipments") > 1), "_shipments")),
+        "fk_shipment": ("costs", _rows_where(~missing & (F.col("_shipments") == 0), "_costs")),
+    }
+    return _listed(per_id, checks, column)
+
+
+def _checks(ports: DataFrame, shipments: DataFrame, costs: DataFrame, column: str, audit: bool) -> DataFrame:
+    parts = [
+        _key_check(ports, "ports", "port_id", column),
+        _port_checks(ports, column, unique_names=audit),
+        _shipment_id_checks(shipments, costs, column),
+        _route_checks(ports, shipments, column, dates=audit),
+        _key_check(costs, "costs", "cost_id", column),
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -54,21 +97,7 @@ def check_integrity(ports: DataFrame, shipments: DataFrame, costs: DataFrame, co
 
     A port table without ``country`` (built from the feed) has no country check.
     """
-    country = (
-        [_violation("ports", "not_null_country", _nulls(ports, "country"), column)] if "country" in ports.columns else []
-    )
-    return _union(
-        [
-            _violation("ports", "primary_key", _key_violations(ports, "port_id"), column),
-            _violation("ports", "not_null_port_name", _nulls(ports, "port_name"), column),
-            *country,
-            _violation("shipments", "primary_key", _key_violations(shipments, "shipment_id"), column),
-            _violation("shipments", "fk_origin_port", _dangling(shipments, "origin_port_id", ports, "port_id"), column),
-            _violation("shipments", "fk_dest_port", _dangling(shipments, "dest_port_id", ports, "port_id"), column),
-            _violation("costs", "primary_key", _key_violations(costs, "cost_id"), column),
-            _violation("costs", "fk_shipment", _dangling(costs, "shipment_id", shipments, "shipment_id"), column),
-        ]
-    )
+    return _checks(ports, shipments, costs, column, audit=False)
 
 
 def chronology(departure: Column | str, arrival: Column | str) -> Column:
@@ -84,20 +113,7 @@ def check_chronology(shipments: DataFrame) -> DataFrame:
 
 def audit_warehouse(ports: DataFrame, shipments: DataFrame, costs: DataFrame) -> DataFrame:
     """The integrity checks plus unique port names and the two date-order checks."""
-    label = F.col("chronology")
-    dates = check_chronology(shipments).agg(
-        F.count(F.when(label == "reversed", 1)).alias("_reversed"), F.count(F.when(label == "unparseable", 1)).alias("_unparseable")
-    )
-    return _union(
-        [
-            check_integrity(ports, shipments, costs, "check_name"),
-            _violation("ports", "unique_port_name", _shared_values(ports, "port_name"), "check_name"),
-            _violation("shipments", "chronology_reversed", dates.select(F.col("_reversed").alias("violations")), "check_name"),
-            _violation(
-                "shipments", "chronology_unparseable", dates.select(F.col("_unparseable").alias("violations")), "check_name"
-            ),
-        ]
-    )
+    return _checks(ports, shipments, costs, "check_name", audit=True)
 
 
 def orphan_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:

@@ -10,10 +10,15 @@ exact integer arithmetic, with no concern for scale.
 
 from __future__ import annotations
 
-from harborlens.functions.dates import DATE_TEXT_PATTERN
-from harborlens.functions.text import MISSING_TOKENS
-
-_TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+# Texts that count as missing, and the form of a readable date: both are stated here
+# again, so that a mistake in the jobs' own constants shows up in the comparison.
+_TOKENS = """'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
+  '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"""
+_DATE = (
+    "^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    "(?:[T ]([0-1][0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9])(?:[.]([0-9]+))?)?)?"
+    "(Z|[-+](?:[0-1][0-9]|2[0-3]):[0-5][0-9])?$"
+)
 _DAY_US = 86_400_000_000
 
 
@@ -27,7 +32,7 @@ def _norm(col: str) -> str:
 
 def _instant(col: str) -> str:
     """Microseconds since the epoch of a date text, or NULL, by regular-expression groups."""
-    p = DATE_TEXT_PATTERN
+    p = _DATE
 
     def group(i: int) -> str:
         return f"regexp_extract({col}, '{p}', {i})"

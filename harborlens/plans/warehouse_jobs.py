@@ -273,10 +273,12 @@ def load_table(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     return _table_counts(warehouse)
 
 
-# A statement a user might run over the stored tables: shipments per status.
-DEFAULT_STATEMENT = (
-    "SELECT status, COUNT(*) AS shipments FROM shipments GROUP BY status"
-)
+# A statement a user might run over the stored tables: what freight to each country costs.
+DEFAULT_STATEMENT = """
+SELECT country, COUNT(*) AS cost_rows, SUM(freight_cost) AS freight
+FROM costs JOIN shipments USING (shipment_id) JOIN ports ON port_id = dest_port_id
+GROUP BY country
+"""
 
 
 def query_warehouse(spark: SparkSession, folder: str, statement: str = DEFAULT_STATEMENT) -> DataFrame:

@@ -31,8 +31,7 @@ def _ports_before(spark: SparkSession, path: str, batch_id: int, inclusive: bool
 def load_batch(spark: SparkSession, root: str):
     """The ``foreachBatch`` function that loads one micro-batch of raw feed rows under ``root``."""
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def store(batch: DataFrame, batch_id: int) -> None:
         quarantine_feed(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
         complete = drop_incomplete(normalize_feed(batch))
 
@@ -50,7 +49,13 @@ def load_batch(spark: SparkSession, root: str):
             F.col("Date").alias("departure_date"),
             F.col("Predicted_ETA_Date").alias("arrival_date"),
         ).write.mode("overwrite").parquet(f"{root}/shipments/batch_id={batch_id}")
-        batch.unpersist()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return load
 

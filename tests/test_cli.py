@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from harborlens.__main__ import main
 from harborlens.plans import feed_jobs
+from harborlens.sources.reports import read_report
 
 
 def test_staleness_command_writes_the_monthly_report(spark, data_root, tmp_path, capsys):
@@ -31,3 +32,30 @@ def test_staleness_reads_received_at_from_csv_text(spark, tmp_path):
     row = late_lines_by_month(drop_incomplete(feed)).collect()[0]
     # T1 landed 2 days 6 hours after its predicted arrival: 2.25 days, rounded half away to 2.3.
     assert (row.Departure_Month, row.Total_Shipments, row.Late_Lines, row.Avg_Days_Late) == ("2024-03", 2, 1, 2.3)
+
+
+def test_load_extend_report_and_audit(spark, tmp_path, capsys):
+    """A warehouse grows by the new lines of a longer feed; its reports and its audit follow."""
+    columns = "seq long, Shipment_ID string, Origin_Port string, Destination_Port string, Date string, Predicted_ETA_Date string"
+    lines = [
+        (1, "T1", "Alpha", "Beta", "2024-01-01", "2024-01-11"),
+        (2, "T2", "Beta", "Alpha", "2024-01-09", "2024-01-06"),
+        (3, "T3", "Gamma", "Beta", "2024-02-01", "soon"),
+    ]
+    feed, warehouse, reports = (str(tmp_path / name) for name in ("feed", "warehouse", "reports"))
+    spark.createDataFrame(lines[:2], columns).write.parquet(feed)
+    main(["run", "--feed", feed, "--warehouse", warehouse, "--reports", reports])
+    spark.createDataFrame(lines[2:], columns).write.mode("append").parquet(feed)
+    capsys.readouterr()
+
+    main(["incremental", "--feed", feed, "--warehouse", warehouse])
+    assert capsys.readouterr().out.strip() == "shipments\t3"
+    main(["reports", "--warehouse", warehouse, "--reports", reports])
+    assert len(capsys.readouterr().out.splitlines()) == 5
+    busiest = [(r.label, r.shipments) for r in read_report(spark, reports, "destination_density").collect()]
+    assert busiest == [("Beta", 2), ("Alpha", 1)]
+
+    main(["audit", "--warehouse", warehouse])
+    found = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert {check: int(n) for _, check, n in found if n != "0"} == {"chronology_reversed": 1, "chronology_unparseable": 1}
+    assert len(found) == 10

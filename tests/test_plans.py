@@ -69,6 +69,12 @@ def test_distinct_sketch_scans_the_feed_once(spark, data_root):
     assert final.count("Scan parquet") == 1 and "Join" not in final
 
 
+def test_audit_reads_each_large_table_twice(spark, data_root):
+    df = warehouse_jobs.audit_warehouse(spark, f"{data_root}/sf0.001")
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").splitlines()
+    assert sum("departure_date" in x for x in leaves) == 2
+    assert sum("freight_cost" in x for x in leaves) == 2
+
 
 def test_name_variants_fold_each_name_once(spark, data_root):
     text = plan_text(feed_jobs.port_name_variants(spark, f"{data_root}/sf0.001"))
