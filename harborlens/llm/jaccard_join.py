@@ -202,18 +202,10 @@ def _links(docs: DataFrame, cells: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(a, b)``: document ids of linked nodes, enough of them to connect every group."""
     units = cells.groupBy("node", "n_shingles").agg(F.collect_set("unit").alias("units"))
     wanted = units.join(nodes, ["node", "n_shingles"]).select(F.col("first_id").alias("doc_id"), "node", "units")
-    members = docs.join(wanted, "doc_id").select("doc_id", "text", "node", "units")
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py()) for text in batch.column("text")]
-            same = [set_key(s) == node for s, node in zip(sets, batch.column("node").to_pylist(), strict=True)]
-            arrays = [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()), batch.column("units")]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "tokens", "units"]).filter(pa.array(same))
-
-    sets = members.mapInArrow(tokens, "doc_id long, tokens binary, units array<long>")
-    sets = sets.select(F.explode("units").alias("unit"), "doc_id", "tokens")
-    return sets.repartition("unit").sortWithinPartitions("unit", "doc_id").mapInArrow(_unit_links, "a long, b long")
+    # ``wanted`` grows with the documents, so it is never broadcast. Texts travel, as they
+    # compress well and hashes of shingles don't.
+    members = docs.join(wanted.hint("merge"), "doc_id").select(F.explode("units").alias("unit"), "doc_id", "node", "text")
+    return members.repartition("unit").sortWithinPartitions("unit", "doc_id").mapInArrow(_unit_links, "a long, b long")
 
 
 def _unit_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,13 +218,15 @@ def _unit_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
     for batch in batches:
-        for key, doc_id, tokens in zip(*(batch.column(c) for c in ("unit", "doc_id", "tokens")), strict=True):
+        for key, doc_id, node, text in zip(*(batch.column(c) for c in ("unit", "doc_id", "node", "text")), strict=True):
             if key.as_py() != unit:
                 if len(ids) > 1:
                     yield links()
                 unit, ids, sets = key.as_py(), [], []
-            ids.append(doc_id.as_py())
-            sets.append(np.frombuffer(tokens.as_py(), np.uint64))
+            shingles = shingle_set(text.as_py())
+            if set_key(shingles) == node.as_py():  # a repeated id may have other texts too
+                ids.append(doc_id.as_py())
+                sets.append(shingles)
     if len(ids) > 1:
         yield links()
 
