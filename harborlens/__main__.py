@@ -2,7 +2,7 @@
 
 Commands:
   run          feed -> full refresh of the warehouse -> five reports
-  incremental  append the feed lines newer than the warehouse's last load; the feed needs a seq column
+  incremental  append the feed lines newer than the warehouse's last load; without a seq column, those it does not hold
   reports      five reports from a stored warehouse
   audit        key, reference and date-order violations of a stored warehouse
   staleness    per departure month, feed lines that landed after their predicted arrival

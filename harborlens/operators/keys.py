@@ -51,13 +51,13 @@ def number_rows(
     )
 
 
-def number_by_content(df: DataFrame, name: str = "seq") -> DataFrame:
-    """Number rows that have no order of their own by a hash of their content.
+def number_by_content(df: DataFrame, name: str = "seq", start: Column | int = 0) -> DataFrame:
+    """Number rows that have no order of their own ``start + 1..N`` by a hash of their content.
 
     The same rows get the same numbers, however they are stored or split.
     """
     digest = F.xxhash64(*df.columns)
-    return number_rows(df, [digest, *df.columns], F.shiftright(digest, 48), name)
+    return number_rows(df, [digest, *df.columns], F.shiftright(digest, 48), name, start)
 
 
 def assign_ids(df: DataFrame, name: str = "shipment_id", order_by: str = "seq", start: Column | int = 0) -> DataFrame:

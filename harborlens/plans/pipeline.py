@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from harborlens.operators.aggregates import cost_shares, destination_counts, origin_kpis, route_counts
 from harborlens.operators.cleansing import drop_incomplete, quarantine_feed
 from harborlens.operators.costs import lacking_costs, synthesize_costs
+from harborlens.operators.keys import number_by_content
 from harborlens.operators.ports import first_mentions, number_ports
 from harborlens.operators.ranking import busiest_destinations, slowest_origins, top_cost_origins, top_routes, with_rank
 from harborlens.operators.shipments import build_shipments
-from harborlens.sources.feed import normalize_feed
+from harborlens.schemas import FEED_FIELDS
+from harborlens.sources.feed import in_landing_order, normalize_feed
 from harborlens.sources.reports import write_reports
 from harborlens.sources.warehouse import Warehouse, path_exists
 
@@ -89,9 +91,32 @@ def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42, invoic
     return warehouse.table("shipments")
 
 
+def _lines_not_stored(complete: DataFrame, warehouse: Warehouse, mark: int) -> DataFrame:
+    """Complete lines that the warehouse does not hold yet, numbered from ``mark + 1``.
+
+    A line that the feed repeats more often than the warehouse is new as often as it is missing.
+    """
+    ports = warehouse.table("ports")
+    origin = ports.select(F.col("port_id").alias("origin_port_id"), F.col("port_name").alias("Origin_Port"))
+    dest = ports.select(F.col("port_id").alias("dest_port_id"), F.col("port_name").alias("Destination_Port"))
+    held = warehouse.table("shipments").join(origin, "origin_port_id").join(dest, "dest_port_id")
+    held = held.select(
+        F.col("tracking_number").alias("Shipment_ID"),
+        "Origin_Port",
+        "Destination_Port",
+        F.col("departure_date").alias("Date"),
+        F.col("arrival_date").alias("Predicted_ETA_Date"),
+    )
+    return number_by_content(complete.select(*FEED_FIELDS).exceptAll(held), start=mark)
+
+
 def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> DataFrame:
     """Append feed lines newer than the last loaded ``seq`` to an existing warehouse.
 
+    Where the feed came without a ``seq`` column, the new lines are those whose
+    content the warehouse does not hold yet, so the feed may be the whole one or
+    its new lines only. A warehouse should be fed in one of the two forms.
+
     Steps, each safe to repeat, so a failed run resumes without duplicates:
     new port names get the ids after the largest one (origins by seq before
     destinations); new complete lines get shipment ids after the largest one
@@ -104,7 +129,10 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
     # Parquet scan: row groups (and files) holding only loaded lines are skipped.
     mark = stored.agg(F.max("seq")).first()[0]
     complete = drop_incomplete(feed)
-    new_lines = complete if mark is None else complete.filter(F.col("seq") > F.lit(mark))
+    if not in_landing_order(feed):
+        new_lines = _lines_not_stored(complete, warehouse, mark or 0)
+    else:
+        new_lines = complete if mark is None else complete.filter(F.col("seq") > F.lit(mark))
 
     ports = warehouse.table("ports")
     new_names = first_mentions(new_lines).join(ports.select("port_name"), "port_name", "left_anti")

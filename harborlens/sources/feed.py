@@ -9,6 +9,9 @@ from harborlens.functions.text import null_if_missing
 from harborlens.operators.keys import number_by_content
 from harborlens.schemas import FEED_FIELDS
 
+# Metadata of a ``seq`` column made from the lines' content, which says nothing about their age.
+BY_CONTENT = "numbered_by_content"
+
 
 def normalize_feed(
     raw: DataFrame, seq: str | None = "seq", extra: tuple[str, ...] = (), keep: tuple[str, ...] = ()
@@ -24,11 +27,17 @@ def normalize_feed(
     """
     fields = [null_if_missing(F.col(name).cast("string")).alias(name) for name in FEED_FIELDS + tuple(extra)]
     if seq and seq not in raw.columns:
-        return number_by_content(raw.select(*fields, *keep)).select("seq", *FEED_FIELDS, *extra, *keep)
+        numbers = F.col("seq").alias("seq", metadata={BY_CONTENT: True})
+        return number_by_content(raw.select(*fields, *keep)).select(numbers, *FEED_FIELDS, *extra, *keep)
     keys = [F.col(seq).cast("long").alias("seq")] if seq else []
     return raw.select(*keys, *fields, *keep)
 
 
+def in_landing_order(feed: DataFrame) -> bool:
+    """Whether ``seq`` came with the feed, so that later lines have larger numbers."""
+    return "seq" in feed.columns and not feed.schema["seq"].metadata.get(BY_CONTENT, False)
+
+
 def read_feed(
     spark: SparkSession,
     path: str,

@@ -79,6 +79,26 @@ def test_incremental_load_bills_new_shipments_only_and_repeats_cleanly(spark, tm
     assert len(costs_of(warehouse)) == 2
 
 
+def test_incremental_load_finds_new_lines_without_line_numbers(spark, tmp_path, capsys):
+    """A file of new lines only, then the whole feed with a repeated line, then the same again."""
+    header = "Shipment_ID,Origin_Port,Destination_Port,Date,Predicted_ETA_Date\n"
+    first, second, third = (",".join(line[1:]) + "\n" for line in LINES)
+    fourth = ",Delta,Alpha,2024-02-01,2024-02-03\n"
+    feed, root = tmp_path / "feed.csv", str(tmp_path / "w")
+    options = ["--feed", str(feed), "--format", "csv", "--warehouse", root]
+    feed.write_text(header + first + second)
+    main(["run", *options, "--reports", str(tmp_path / "r")])
+    capsys.readouterr()
+    for lines, stored in ((third, 3), (first + second + third + fourth + first, 5), (first + second + third + fourth + first, 5)):
+        feed.write_text(header + lines)
+        main(["incremental", *options])
+        assert capsys.readouterr().out.strip() == f"shipments\t{stored}"
+    shipments = Warehouse(spark, root).table("shipments").collect()
+    assert sorted(r.tracking_number or "" for r in shipments) == ["", "T1", "T1", "T2", "T3"]
+    assert sorted(r.shipment_id for r in shipments) == sorted(r.seq for r in shipments) == [1, 2, 3, 4, 5]
+    assert [c[1] for c in costs_of(Warehouse(spark, root))] == [1, 2, 3, 4, 5]
+
+
 def test_reports_replace_only_themselves(spark, tmp_path):
     folder = str(tmp_path)
     neighbour = f"{folder}/late_lines_by_month"
