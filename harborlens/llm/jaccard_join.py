@@ -8,9 +8,10 @@
 3. Nodes of like size that post the same shingle meet in the *cell* of the
    smallest of them. Large cells are cut into blocks, and every pair of blocks
    is a unit of work of bounded size.
-4. Each unit builds a signature tree (``signature_tree``) and returns enough
-   exact links to connect all documents of the unit that are linked.
-5. Connected components of those links are the groups of near-duplicates.
+4. Each unit builds a signature tree (``signature_tree``) and finds all exact links
+   between its nodes. Nodes that meet several times are compared in one unit only. The
+   unit returns how many links each node has, and enough pairs to connect the linked nodes.
+5. Connected components of those pairs are the groups of near-duplicates.
 
 No step drops or caps candidates: the ordering and the cells only decide where
 two similar documents meet.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from harborlens.llm.components import connected_components
 from harborlens.llm.shingles import set_key, shingle_set
-from harborlens.llm.signature_tree import spanning_links
+from harborlens.llm.signature_tree import first_connected, linked_pairs
 from harborlens.llm.skew import join_groups
 from harborlens.llm.storage import documents, stored
 
@@ -42,10 +43,11 @@ CHUNK = 4_000_000
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs(doc_id, text)``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the row's own
-    included. Null, empty and blank texts have no shingles and link with nothing.
+    included; ``n_links`` the number of other rows whose texts are linked with the row's
+    own, equal texts included. Null, empty and blank texts have no shingles and link with nothing.
     Rows with a null ``doc_id`` are returned with a null component and link with
     nothing. Where a ``doc_id`` repeats, each row gets the group of its own text;
     texts that share their smallest ``doc_id`` count as one. Other columns are ignored.
@@ -58,15 +60,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     cells = stored(_cells(docs, _frequent(seen)), "cells")
     links = stored(_links(docs, cells, nodes), "tree-links")
-    groups = connected_components(links)
+    groups = connected_components(links.where("a IS NOT NULL"))
+    found = links.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.sum("n_links").alias("found"))
 
-    merged = nodes.join(groups, nodes.first_id == groups.id, "left")
-    merged = merged.select("node", "n_shingles", "copies", F.coalesce("component_id", "first_id").alias("component_id"))
+    merged = nodes.join(groups, nodes.first_id == groups.id, "left").join(found, ["node", "n_shingles"], "left")
+    n_links = (F.col("copies") - 1 + F.coalesce("found", F.lit(0))).alias("n_links")
+    merged = merged.select("node", "n_shingles", "copies", F.coalesce("component_id", "first_id").alias("component_id"), n_links)
     total = nodes.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
     joined = join_groups(linkable, stored(merged, "node-groups"), ["node", "n_shingles"], "copies", total)
-    joined = joined.select("doc_id", "n_shingles", "component_id")
+    joined = joined.select("doc_id", "n_shingles", "component_id", "n_links")
     alone = rows.where("n_shingles = 0 OR doc_id IS NULL")
-    return joined.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    return joined.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long")))
 
 
 def _sets_and_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +123,11 @@ def posting_length(n: int) -> int:
 
 
 def _cells(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(unit, node)``: the units of work in which each node meets those like it."""
+    """``(unit, side, cell, node, n_shingles)``: the units of work in which each node meets those like it.
+
+    ``side`` is 0 in the unit that compares a block with itself. In a unit of two
+    blocks it is 1 or 2, and only nodes of different sides are to be compared.
+    """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, (4 * partitions).bit_length())
     by_token = np.argsort(frequent)
@@ -178,7 +186,8 @@ def _cells(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     placed = join_groups(met, blocks, ["cell"], "n", met.count()).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     unit = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
-    return other.select(unit.alias("unit"), "node", F.col("size").alias("n_shingles"))
+    side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    return other.select(unit.alias("unit"), side.alias("side"), "cell", "node", F.col("size").alias("n_shingles"))
 
 
 def _meet(posts: pd.DataFrame) -> pd.DataFrame:
@@ -199,35 +208,65 @@ def _meet(posts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _links(docs: DataFrame, cells: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(a, b)``: document ids of linked nodes, enough of them to connect every group."""
-    units = cells.groupBy("node", "n_shingles").agg(F.collect_set("unit").alias("units"))
-    wanted = units.join(nodes, ["node", "n_shingles"]).select(F.col("first_id").alias("doc_id"), "node", "units")
+    """``(a, b)``: document ids that connect every group; in other rows ``(node, n_shingles, n_links)``, to be added up."""
+    places = F.collect_list(F.struct("unit", "side", "cell")).alias("places")
+    units = cells.groupBy("node", "n_shingles").agg(places, F.collect_set("cell").alias("cells"))
+    wanted = units.join(nodes, ["node", "n_shingles"]).select(F.col("first_id").alias("doc_id"), "node", "copies", "places", "cells")
     # ``wanted`` grows with the documents, so it is never broadcast. Texts travel, as they
     # compress well and hashes of shingles don't.
-    members = docs.join(wanted.hint("merge"), "doc_id").select(F.explode("units").alias("unit"), "doc_id", "node", "text")
-    return members.repartition("unit").sortWithinPartitions("unit", "doc_id").mapInArrow(_unit_links, "a long, b long")
+    members = docs.join(wanted.hint("merge"), "doc_id").withColumn("place", F.explode("places"))
+    earlier = F.filter("cells", lambda cell: cell < F.col("place.cell")).alias("earlier")
+    members = members.select("place.unit", "place.side", earlier, "doc_id", "node", "copies", "text")
+    members = members.repartition("unit").sortWithinPartitions("unit", "doc_id")
+    return members.mapInArrow(_unit_links, "a long, b long, node long, n_shingles long, n_links long")
+
+
+def _met_elsewhere(side: list[int], earlier: list[np.ndarray]) -> np.ndarray:
+    """Marks the pairs of a unit that another unit compares: of one block, or together in an earlier cell."""
+    sides = np.array(side)
+    marks = (sides[:, None] == sides) & (sides > 0)
+    cell = np.concatenate(earlier)
+    row = np.repeat(np.arange(len(earlier)), [len(x) for x in earlier])
+    order = np.argsort(cell, kind="stable")
+    cell, row = cell[order], row[order]
+    together = np.split(row, np.flatnonzero(cell[1:] != cell[:-1]) + 1)
+    for rows in {x.tobytes(): x for x in together if len(x) > 1}.values():
+        marks[np.ix_(rows, rows)] = True
+    return marks
 
 
 def _unit_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each unit; the rows of a unit follow one another."""
-    unit, ids, sets = None, [], []
+    names = ["unit", "side", "earlier", "doc_id", "node", "copies", "text"]
+    unit, members = None, {}
 
     def links() -> pa.RecordBatch:
-        found = spanning_links(sets, PERCENT)
-        ends = [pa.array([ids[pair[k]] for pair in found], pa.int64()) for k in (0, 1)]
-        return pa.RecordBatch.from_arrays(ends, ["a", "b"])
+        side, earlier, ids, copies, sets = zip(*members.values(), strict=True)
+        left, right = linked_pairs(list(sets), PERCENT, _met_elsewhere(side, earlier))
+        first = first_connected(len(ids), left, right)
+        ids, copies = np.array(ids, np.int64), np.array(copies, np.int64)
+        n_links = np.zeros(len(ids), np.int64)
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        joined, counted = np.flatnonzero(first != np.arange(len(ids))), np.flatnonzero(n_links)
+        size = np.array([len(x) for x in sets], np.int64)
+        pairs = [ids[joined], ids[first[joined]]]
+        counts = [np.array(list(members), np.int64)[counted], size[counted], n_links[counted]]
+        columns = [pa.concat_arrays([pa.array(x), pa.nulls(len(counted), pa.int64())]) for x in pairs]
+        columns += [pa.concat_arrays([pa.nulls(len(joined), pa.int64()), pa.array(x)]) for x in counts]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "node", "n_shingles", "n_links"])
 
     for batch in batches:
-        for key, doc_id, node, text in zip(*(batch.column(c) for c in ("unit", "doc_id", "node", "text")), strict=True):
+        for key, side, earlier, doc_id, node, copies, text in zip(*(batch.column(c) for c in names), strict=True):
             if key.as_py() != unit:
-                if len(ids) > 1:
+                if len(members) > 1:
                     yield links()
-                unit, ids, sets = key.as_py(), [], []
+                unit, members = key.as_py(), {}
             shingles = shingle_set(text.as_py())
             if set_key(shingles) == node.as_py():  # a repeated id may have other texts too
-                ids.append(doc_id.as_py())
-                sets.append(shingles)
-    if len(ids) > 1:
+                cells = earlier.values.to_numpy(zero_copy_only=False)
+                members[node.as_py()] = (side.as_py(), cells, doc_id.as_py(), copies.as_py(), shingles)
+    if len(members) > 1:
         yield links()
 
 

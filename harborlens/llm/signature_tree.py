@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-LEAF = 4
+LEAF = 32
 
 
 class Sets:
@@ -25,6 +27,26 @@ class Sets:
             np.bitwise_or.at(row, (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
         self.spare = self.size - np.bitwise_count(self.bits).sum(1, dtype=np.int64)
 
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens that several sets have, as small numbers, set after set; where each set starts; a mark for each token."""
+        _, token, count = np.unique(np.concatenate(self.tokens), return_inverse=True, return_counts=True)
+        several = count[token] > 1
+        starts = np.r_[0, np.cumsum(several)][np.r_[0, np.cumsum(self.size)]]
+        return token[several], starts, np.zeros(len(count), np.int32)
+
+    def shared(self, i: int, others: np.ndarray) -> np.ndarray:
+        """How many tokens set ``i`` shares with each of ``others``, which ascend."""
+        token, starts, mark = self.common
+        own = token[starts[i] : starts[i + 1]]
+        mark[own] = 1
+        low, high = starts[others], starts[others + 1]
+        # The last mark belongs to no set: it closes the last range.
+        found = np.append(mark.take(token[low[0] : high[-1]]), np.int32(0))
+        mark[own] = 0
+        ranges = np.column_stack((low, high)).ravel() - low[0]
+        return np.where(high > low, np.add.reduceat(found, ranges)[::2], 0)
+
 
 class Node:
     """A range of sets: their combined bitmap, smallest and largest size, and largest ``spare``."""
@@ -40,36 +62,25 @@ class Node:
         self.children = [Node(sets, rows[:half]), Node(sets, rows[half:])] if len(rows) > LEAF else []
 
 
-class Groups:
-    """Disjoint groups of rows, merged as links are found."""
-
-    def __init__(self, n: int):
-        self.of = np.arange(n)
-
-    def merge(self, a: int, b: int) -> None:
-        self.of[self.of == self.of[b]] = self.of[a]
-
-    def all_one(self, a: np.ndarray, b: np.ndarray) -> bool:
-        return bool((self.of[a] == self.of[a[0]]).all() and (self.of[b] == self.of[a[0]]).all())
-
-
-def spanning_links(tokens: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of rows whose Jaccard similarity is at least ``percent`` / 100, enough to connect all that are linked.
+def linked_pairs(tokens: list[np.ndarray], percent: int, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of every pair of rows whose Jaccard similarity is at least ``percent`` / 100.
 
-    Two sets link when ``100 * |A & B| >= percent * |A | B|``. A pair of nodes is
-    skipped when their sizes or bitmaps rule out any link between them, or when
-    links found earlier already connect everything below both.
+    Two sets link when ``100 * |A & B| >= percent * |A | B|``. Each pair is returned
+    once; those marked in the symmetric matrix ``skip`` are left out. A pair of nodes
+    is passed over when their sizes or bitmaps rule out any link between them.
     """
+    none = np.zeros(0, np.int64)
     if len(tokens) < 2:
-        return []
-    sets = Sets(tokens)
+        return none, none
     # Sets alike in size and smallest token stand together, which keeps combined bitmaps sparse.
-    order = np.lexsort((sets.size, [t[0] for t in tokens]))
-    root, groups, found = Node(sets, order), Groups(len(tokens)), []
-    todo = [(root, root)]
+    order = np.lexsort((np.array([len(t) for t in tokens]), [t[0] for t in tokens]))
+    sets = Sets([tokens[i] for i in order])
+    wanted = np.triu(np.ones((len(order), len(order)), bool) if skip is None else ~skip[np.ix_(order, order)], 1)
+    root = Node(sets, np.arange(len(order)))
+    todo, left, right = [(root, root)], [none], [none]
     while todo:
-        a, b = todo.pop()
-        if not _possible(a, b, percent) or groups.all_one(a.rows, b.rows):
+        a, b = todo.pop()  # the rows of ``a`` are those of ``b`` or stand before them
+        if not _possible(a, b, percent):
             continue
         if a is b and a.children:
             x, y = a.children
@@ -79,12 +90,10 @@ def spanning_links(tokens: list[np.ndarray], percent: int) -> list[tuple[int, in
         elif b.children:
             todo += [(a, x) for x in b.children]
         else:
-            for i in a.rows.tolist():
-                for j in b.rows.tolist():
-                    if (a is not b or i < j) and groups.of[i] != groups.of[j] and _linked(sets, i, j, percent):
-                        groups.merge(i, j)
-                        found.append((i, j))
-    return found
+            for i, others in _linked(sets, a.rows, b.rows, wanted, percent):
+                left.append(np.full(len(others), i))
+                right.append(others)
+    return order[np.concatenate(left)], order[np.concatenate(right)]
 
 
 def _possible(a: Node, b: Node, percent: int) -> bool:
@@ -94,12 +103,35 @@ def _possible(a: Node, b: Node, percent: int) -> bool:
     return (100 + percent) * overlap >= percent * (a.low + b.low)
 
 
-def _linked(sets: Sets, i: int, j: int, percent: int) -> bool:
-    total = int(sets.size[i] + sets.size[j])
-    most = int(np.bitwise_count(sets.bits[i] & sets.bits[j]).sum(dtype=np.int64)) + int(min(sets.spare[i], sets.spare[j]))
-    if (100 + percent) * most < percent * total:
-        return False
-    both = np.concatenate((sets.tokens[i], sets.tokens[j]))
-    both.sort()
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= percent * (total - shared)
+def _linked(sets: Sets, a: np.ndarray, b: np.ndarray, wanted: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """For rows of ``a`` the rows of ``b`` linked with them, among the ``wanted`` pairs."""
+    found = []
+    for i in a.tolist():
+        others = b[wanted[i, b]]
+        size = sets.size[others]
+        others = others[(100 * size >= percent * sets.size[i]) & (100 * sets.size[i] >= percent * size)]
+        if not len(others):
+            continue
+        most = np.bitwise_count(sets.bits[i] & sets.bits[others]).sum(1, dtype=np.int64) + np.minimum(sets.spare[i], sets.spare[others])
+        others = others[(100 + percent) * most >= percent * (sets.size[i] + sets.size[others])]
+        if not len(others):
+            continue
+        shared = sets.shared(i, others)
+        others = others[100 * shared >= percent * (sets.size[i] + sets.size[others] - shared)]
+        if len(others):
+            found.append((i, others))
+    return found
+
+
+def first_connected(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that it is connected with over the given pairs, or itself."""
+    first = np.arange(n)
+    while True:
+        low = np.minimum(first[left], first[right])
+        new = first.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == first).all():
+            return first
+        first = new

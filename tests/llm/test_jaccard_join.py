@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from harborlens.llm import jaccard_join
 from harborlens.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups, near_duplicates
-from harborlens.llm.signature_tree import spanning_links
+from harborlens.llm.signature_tree import first_connected, linked_pairs
 
 
 def shingles(text):
@@ -20,20 +20,23 @@ def linked(a, b):
 
 
 def brute_force(rows):
-    """(doc_id, set size, smallest reachable id) by comparing all pairs."""
+    """(doc_id, set size, smallest reachable id, number of links) by comparing all pairs."""
     sets = {i: shingles(text) for i, text in rows}
     group = {i: i for i in sets}
     ids = sorted(sets)
+    links = dict.fromkeys(ids, 0)
     for i in ids:
         for j in ids:
-            if i < j and group[i] != group[j] and linked(sets[i], sets[j]):
+            if i < j and linked(sets[i], sets[j]):
+                links[i] += 1
+                links[j] += 1
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    return {(i, len(sets[i]), group[i]) for i in ids}
+    return {(i, len(sets[i]), group[i], links[i]) for i in ids}
 
 
 def result(df):
-    return {tuple(r) for r in df.select("doc_id", "n_shingles", "component_id").collect()}
+    return {tuple(r) for r in df.select("doc_id", "n_shingles", "component_id", "n_links").collect()}
 
 
 def edited(words, edits, rng):
@@ -77,7 +80,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b c d e f", 1, 2), (4, "a b c d e f", 1, 2), (4, "a b c d e f", 1, 2), (2, "A b c d e f", 1, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int, node int")
     got = sorted(map(tuple, near_duplicate_groups(docs).collect()), key=str)
-    assert got == [(2, 2, 2), (4, 2, 2), (4, 2, 2), (None, 2, None)]
+    assert got == [(2, 2, 2, 2), (4, 2, 2, 2), (4, 2, 2, 2), (None, 2, None, 0)]
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2]
@@ -85,16 +88,13 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=24))
-def test_tree_connects_exactly_the_linked_sets(sets):
-    links = spanning_links([np.array(sorted(s), np.uint64) for s in sets], 75)
-    assert all(linked(sets[i], sets[j]) for i, j in links)
-
-    def groups(pairs):
-        of = list(range(len(sets)))
-        for i, j in pairs:
-            of = [of[i] if x == of[j] else x for x in of]
-        return [of.index(x) for x in of]
-
-    every = [(i, j) for i in range(len(sets)) for j in range(i) if linked(sets[i], sets[j])]
-    assert groups(links) == groups(every)
+@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=80))
+def test_tree_finds_exactly_the_linked_sets(sets):
+    left, right = linked_pairs([np.array(sorted(s), np.uint64) for s in sets], 75)
+    every = [(i, j) for j in range(len(sets)) for i in range(j) if linked(sets[i], sets[j])]
+    assert sorted((min(p), max(p)) for p in zip(left.tolist(), right.tolist(), strict=True)) == sorted(every)
+
+    of = list(range(len(sets)))
+    for i, j in every:
+        of = [of[i] if x == of[j] else x for x in of]
+    assert first_connected(len(sets), left, right).tolist() == [of.index(x) for x in of]
