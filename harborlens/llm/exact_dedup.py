@@ -21,6 +21,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harborlens.llm.rows import keep_rows, row_key
 from harborlens.llm.skew import SHARE, join_groups
 from harborlens.llm.storage import documents, stored
 
@@ -99,8 +100,9 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_last_of_equal_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per text: the one with the largest ``doc_id``.
 
-    Rows with a null ``doc_id`` stay. Where an id repeats, its rows stay together: all of
-    them if the text of any is kept.
+    A row with a null ``doc_id`` stays only if no equal text has an id. Of rows that
+    repeat both id and text one stays.
     """
-    ids = exact_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    return docs.join(stored(ids.where("NOT kept").select("doc_id"), "dropped"), "doc_id", "left_anti")
+    rows = exact_duplicates(docs).where("group_size > 1").select(row_key(F.col("text_sha256")).alias("row_key"), "kept")
+    marks = rows.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 OR NOT kept")
+    return keep_rows(docs, row_key(F.sha2(normalized(F.col("text")), 256)), marks)

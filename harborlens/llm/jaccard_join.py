@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harborlens.llm.components import connected_components
+from harborlens.llm.rows import keep_rows, row_key
 from harborlens.llm.shingles import set_key, shingle_set
 from harborlens.llm.signature_tree import first_connected, linked_pairs
 from harborlens.llm.skew import join_groups
@@ -278,7 +279,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays.
 
-    Rows with a null ``doc_id`` stay.
+    Rows with a null ``doc_id`` come after all others. Each row is grouped by its own
+    text, also where its ``doc_id`` repeats; of rows that repeat both, one stays.
     """
-    groups = stored(near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(groups, "doc_id", "left_anti")
+    key = row_key(F.col("text").cast("string"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).where("n_links > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    ids = docs.select(key.alias("row_key"), F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    members = stored(groups.join(ids, "row_key"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select(F.col("first.row_key").alias("row_key"), F.lit(True).alias("kept"))
+    marks = members.join(kept, "row_key", "left").select("row_key", "n", F.coalesce("kept", F.lit(False)).alias("kept"))
+    return keep_rows(docs, key, marks.where("n > 1 OR NOT kept"))

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborlens.llm.storage import documents, stored
+from harborlens.llm.rows import keep_rows, row_key
+from harborlens.llm.storage import documents
 
 ORDER = 5
 # Labelled texts to learn from, about so many per language; longer texts are passed over.
@@ -282,7 +283,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that no learned language explains: no letters, or far too many bits per letter.
 
-    Learns from the labelled rows of ``docs`` itself. Rows with a null ``doc_id`` stay.
+    Learns from the labelled rows of ``docs`` itself. Each row is judged by its own
+    text, also where its ``doc_id`` is null or repeats.
     """
-    rejected = predict(docs, fit(docs)).where("rejected").select("doc_id").distinct()
-    return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti")
+    key = row_key(F.col("text").cast("string"))
+    rejected = predict(docs.select(key.alias("doc_id"), "text"), fit(docs)).where("rejected")
+    return keep_rows(docs, key, rejected.select(F.col("doc_id").alias("row_key")).distinct().withColumn("kept", F.lit(False)))

@@ -83,7 +83,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert got == [(2, 2, 2, 2), (4, 2, 2, 2), (4, 2, 2, 2), (None, 2, None, 0)]
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2]
+    assert [r.doc_id for r in kept.collect()] == [2]
     assert near_duplicate_groups(docs.limit(0)).collect() == []
 
 
