@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 # The marks, less their opening brackets.
 _MARKS = r"/?INST\]|/?s>|/?ROLE\]|TEXT\]"
-# A turn: its opening mark with the role, if it names one, then its text. Escaped texts hold no marks.
-_TURN = r"(?s)(\[INST\]|<s>|\[ROLE\].*?\[TEXT\])(.*?)(?:\[/INST\]|</s>|\[/ROLE\])"
+# A turn: its opening mark with the role, if it names one, then its text. Escaped roles and texts hold
+# no marks, so a role ends at the next one; searching further would take long where marks abound.
+_ROLE = rf"[^\[<]*+(?:[\[<](?!{_MARKS})[^\[<]*+)*+"
+_TURN = rf"(?s)(\[INST\]|<s>|\[ROLE\]{_ROLE}\[TEXT\])(.*?)(?:\[/INST\]|</s>|\[/ROLE\])"
 
 
 def escaped(text: Column) -> Column:

@@ -12,13 +12,13 @@ language; everything else covers whole texts and all rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +26,12 @@ from harborlens.llm.rows import keep_rows, row_key
 from harborlens.llm.storage import documents
 
 ORDER = 5
-# Labelled texts to learn from, about so many per language; longer texts are passed over.
+# Labelled texts to learn from, about so many per language, and so many characters of each.
 SAMPLE, SAMPLE_LENGTH = 600, 20_000
-# Words that a Python worker remembers.
-CACHE = 1 << 18
-# Texts split into words at once, and new words scored at once: they bound a worker's memory.
-TOGETHER, NEW = 128, 1 << 13
+# Words that a Python worker remembers, and the most characters of such a word.
+CACHE, LONGEST = 1 << 18, 64
+# Texts split into words at once, new words scored at once, and characters scored at once: they bound a worker's memory.
+TOGETHER, NEW, PLACES = 128, 1 << 13, 1 << 18
 UNKNOWN = "und"
 # A long text is rejected only if it needs at least so many bits a letter more than usual,
 # however much alike the held back texts are.
@@ -40,7 +40,7 @@ LEAST_EXCESS = 1.0
 LONG = 400
 # Share of a word's first-order probability that is spread over characters never seen.
 _CHARACTERS = 1 << 17
-_LETTERS = re.compile(r"[^\W\d_]+").findall
+_LETTERS = regex.compile(r"\p{L}+").findall
 _BEGIN, _END = 2, 3
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -161,14 +161,17 @@ class Scorer:
     def _totals(self, texts: list[str | None]) -> np.ndarray:
         words = [(t or "").split() for t in texts]
         new = list({w for line in words for w in line if w not in self.row})
-        if len(self.row) + len(new) > CACHE:
+        if len(self.scores) + len(new) > CACHE:
             self.forget()
             new = list({w for line in words for w in line})
-        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new)), strict=True))
+        self.row.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
         self.scores = np.concatenate((self.scores, *(self._score(new[i : i + NEW]) for i in range(0, len(new), NEW))))
         out = np.zeros((len(texts), self.languages + 1))
         for i, line in enumerate(words):
             out[i] = self.scores[np.fromiter(map(self.row.__getitem__, line), np.int64, len(line))].sum(0, np.float64)
+        for word in new:
+            if len(word) > LONGEST:
+                del self.row[word]
         return out
 
     def _score(self, words: list[str]) -> np.ndarray:
@@ -177,9 +180,10 @@ class Scorer:
         codes, places = _codes([p for line in parts for p in line])
         if len(places) and self.languages:
             word = np.repeat(np.arange(len(words)), [sum(len(p) + 1 for p in line) for line in parts])
-            each = bits(self.tables, codes, places)
-            for k in range(self.languages):
-                out[:, k] = np.bincount(word, each[:, k], len(words))
+            for i in range(0, len(places), PLACES):
+                each, own = bits(self.tables, codes, places[i : i + PLACES]), word[i : i + PLACES]
+                for k in range(self.languages):
+                    out[:, k] += np.bincount(own, each[:, k], len(words))
             out[:, -1] = np.bincount(word, minlength=len(words))
         return out
 
@@ -189,16 +193,16 @@ def _trust(n: np.ndarray | int) -> np.ndarray:
     return np.sqrt(np.minimum(n, LONG))
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE, quantile: float = 0.99, slack: float = 3.0) -> Models:
+def fit(labelled: DataFrame, sample: int = SAMPLE, length: int = SAMPLE_LENGTH, quantile: float = 0.99, slack: float = 3.0) -> Models:
     """Models of every language in ``labelled(doc_id, text, lang)``.
 
     At most about ``sample`` texts of each language are used, chosen by a hash of
-    ``doc_id``; a fifth of them only sets the limit of rejection: ``slack`` times the
-    ``quantile`` of how far their bits lie above the mean, or LEAST_EXCESS. Rows with nulls, texts
-    without letters and texts beyond SAMPLE_LENGTH characters are passed over.
+    ``doc_id``, and of each its first ``length`` characters; a fifth of them only sets the limit of rejection: ``slack`` times the
+    ``quantile`` of how far their bits lie above the mean, or LEAST_EXCESS. Rows with nulls and texts
+    without letters are passed over.
     """
-    usable = labelled.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    usable = usable.where(F.col("lang").isNotNull() & (F.char_length("text") <= SAMPLE_LENGTH) & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.select("doc_id", F.col("lang").cast("string").alias("lang"), F.substring(F.col("text").cast("string"), 1, length).alias("text"))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     drawn = usable.join(F.broadcast(counts), "lang").where(draw * F.col("n") < sample).select("lang", "text", F.xxhash64("doc_id", F.lit(1)).alias("draw"))

@@ -7,7 +7,8 @@ from hashlib import blake2b
 import numpy as np
 
 WORDS = 5
-_CACHE = 1 << 18
+# Words remembered, and the longest of them in bytes.
+_CACHE, _LONGEST = 1 << 18, 64
 
 
 class _WordHashes(dict):
@@ -16,7 +17,9 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= _CACHE:
             self.clear()
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        if len(word) <= _LONGEST:
+            self[word] = value
         return value
 
 

@@ -28,8 +28,8 @@ from harborlens.llm.tokenizer_files import tokenizer_file
 FREQUENT = 1 << 16
 # A task names a word frequent when it is at least this share of the words in one of its batches.
 SHARE = 1 / 20_000
-# Words whose lengths a Python worker remembers besides.
-CACHE = 1 << 18
+# Words whose lengths a Python worker remembers besides, and the most characters of such a word.
+CACHE, LONGEST = 1 << 18, 64
 _BLANK = "▁"  # the model's own sign for a blank
 _WORDS = re.compile(" +[^ ]*").findall
 
@@ -107,6 +107,9 @@ def count_tokens(docs: DataFrame, model_file: bytes) -> DataFrame:
                         new = set(rest)
                     known.update(zip(new, model.lengths(list(new)), strict=True))
                     counts.append(sum(filter(None, found)) + sum(map(known.__getitem__, rest)))
+                    for word in new:
+                        if len(word) > LONGEST:
+                            del known[word]
                 else:
                     counts.append(sum(found))
             size = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())

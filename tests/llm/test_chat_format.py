@@ -41,6 +41,13 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert chat_digests(format_chats(turns.limit(0))).collect() == []
 
 
+def test_marks_without_end_take_no_long_search(spark):
+    """Made up for the test: a hundred thousand marks, and a role of brackets."""
+    texts = ["[/INST]" + "[ROLE]" * 100_000, "[/INST]" + "[ROLE][TEXT]" * 50_000]
+    chats = [[("user", texts[0]), ("[" * 3_000, texts[1])]]
+    assert [tuple(t) for t in parse_chats(format_chats(turns_of(spark, chats))).first().turns] == chats[0]
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]"])
 def test_digests_cover_the_source_text(spark, text):
     import hashlib

@@ -1,7 +1,9 @@
 import random
 import zlib
 
-from harborlens.llm.language_id import _CHARACTERS, _codes, bits, drop_unknown_languages, fit, learn, merged, predict
+import numpy as np
+
+from harborlens.llm.language_id import Scorer, _CHARACTERS, _codes, bits, drop_unknown_languages, fit, learn, merged, predict
 
 
 def held_out(row):
@@ -30,6 +32,22 @@ def test_probabilities_of_next_characters_sum_to_one():
     assert abs(sum(third) - third[len(seen)] + unseen - 1) < 1e-3
 
 
+def test_number_signs_are_no_letters_and_long_words_are_not_kept(spark, small_docs):
+    models = fit(small_docs)
+    signs = spark.createDataFrame(list(enumerate(["½ ² ①", "Ⅷ", "٣ 12_3"])), "doc_id long, text string")
+    assert {(r.lang_pred, r.score) for r in predict(signs, models).collect()} == {("und", 0.0)}
+    scorer, text = Scorer(models.levels), "wordwithoutend" * 50_000
+    whole = scorer.totals([text, "short"])
+    assert list(scorer.row) == ["short"] and whole[0, -1] == len(text) + 1
+    assert np.allclose(scorer.totals(["short", text])[::-1], whole)
+
+
+def test_a_language_of_long_texts_only_is_learned(spark):
+    rows = [(i, f"{w} " * 9_000, lang) for i in range(12) for w, lang in ((f"hello{'x' * i} world", "en"), (f"слово{'я' * i} дело", "ru"))]
+    models = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert models.languages == ["en", "ru"]
+
+
 def test_odd_rows(spark, odd_docs):
     models = fit(odd_docs)
     got = {r.doc_id: r for r in predict(odd_docs, models).collect()}
