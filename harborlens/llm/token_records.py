@@ -16,6 +16,7 @@ files left by lost executors are never read.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -77,6 +78,11 @@ def unframe(record: bytes) -> bytes:
     return body
 
 
+def _opened(uri: str) -> tuple[FileSystem, str]:
+    """File system and path; Spark's names for object stores are known by shorter ones here."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = END) -> DataFrame:
     """Write ``docs(doc_id, text)`` to record files in ``folder`` in ascending ``doc_id`` order; returns the index.
 
@@ -91,7 +97,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int =
         width = 2 if max(encoder.size - 1, end_id) < 1 << 16 else 4
         part = TaskContext.get().partitionId()
         name = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.rec"
-        system, path = FileSystem.from_uri(name)
+        system, path = _opened(name)
         system.create_dir(path.rpartition("/")[0])
         offset = before = 0
         with system.open_output_stream(path) as out:
@@ -112,7 +118,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int =
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """``(doc_id, ids, part, before)`` of the records that ``index`` names, in any order and choice.
+    """``(doc_id, ids, part, before)`` of the records that ``index`` names, in its order.
 
     ``doc_id`` and ``ids`` (little-endian unsigned 32-bit) come from the files. A
     record whose length or checksums don't fit fails the job.
@@ -120,10 +126,10 @@ def read_records(index: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = sorted(batch.to_pylist(), key=lambda r: (r["file"], r["offset"]))
+            rows = batch.to_pylist()
             while rows:
                 near = _neighbours(rows)
-                system, path = FileSystem.from_uri(near[0]["file"])
+                system, path = _opened(near[0]["file"])
                 with system.open_input_file(path) as f:
                     data = f.read_at(near[-1]["offset"] + near[-1]["length"] - near[0]["offset"], near[0]["offset"])
                 first = near[0]["offset"]
@@ -161,10 +167,8 @@ def stored_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     firsts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
     # Spread by file, so that a task reads whole stretches.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    records = read_records(index.repartition(parts, "part"))
-    return records.join(firsts, "part").select(
-        "doc_id",
-        (F.col("first") + F.col("before")).alias("start"),
-        F.expr("CAST(octet_length(ids) / 4 AS LONG)").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"),
-    )
+    records = read_records(index.repartition(parts, "part").sortWithinPartitions("part", "offset"))
+    length = F.expr("CAST(octet_length(ids) / 4 AS LONG)")
+    digests = records.select("doc_id", "part", "before", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    starts = digests.join(F.broadcast(firsts), "part")
+    return starts.select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

@@ -9,10 +9,11 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from harborlens.llm import packing, token_records
+from harborlens.llm import packing, shingles, token_records
 from harborlens.llm.byte_bpe import decode, encode, read_ranks
 from harborlens.llm.packing import best_cuts, pack
 from harborlens.llm.token_counts import count_tokens, split_words
@@ -109,8 +110,29 @@ def test_records_hold_all_ids_in_order_of_id(spark, docs):
     assert by_id(got) == by_id(library_ids(pairs(docs), 2))
     ids = [r.doc_id for r in back]
     assert ids == sorted(ids, key=lambda i: -1 if i is None else i)
-    some = index.where("doc_id % 3 = 1").orderBy("n_tokens")  # any choice in any order
-    assert {r.doc_id for r in read_records(some).collect()} == {i for i in ids if i is not None and i % 3 == 1}
+    some = index.where("doc_id % 3 = 1").orderBy(F.xxhash64("doc_id")).persist()  # any choice in any order
+    assert [r.doc_id for r in read_records(some).collect()] == [r.doc_id for r in some.collect()] != []
+
+
+def test_starts_and_checksums_of_stored_documents(spark, data_root):
+    """Over several files, against the ids of the library in one row."""
+    got = {r.doc_id: tuple(r)[1:] for r in token_records.stored_documents(spark, f"{data_root}/sf0.001").collect()}
+    want, start = {}, 0
+    for doc_id, ids in sorted(library_ids(pairs(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")), 2)):
+        want[doc_id] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+    assert got == want
+
+
+def test_word_memory_holds_no_long_words(spark):
+    """Long texts without blanks, made up for the test, are counted and hashed but not remembered."""
+    long = [chr(0x4E00 + i) * 5_000 for i in range(50)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(long)], "doc_id long, text string")
+    model = SentencePieceProcessor(model_proto=PIECES)
+    assert [r.n_tokens for r in count_tokens(docs, PIECES).orderBy("doc_id").collect()] == [len(model.encode(t)) for t in long]
+    for text in long:
+        shingles.shingle_set(text)
+    assert max(map(len, shingles._hashes), default=0) <= 64
 
 
 def test_layout_of_a_record_and_damage():
