@@ -83,6 +83,13 @@ def _lead_days(departure: Column | str, arrival: Column | str) -> Column:
     return micros / F.lit(float(MICROS_PER_DAY))
 
 
+def utc_day(micros: Column | str) -> Column:
+    """Days since 1970-01-01 of the UTC calendar day that holds an instant."""
+    micros = _col(micros)
+    start = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.call_function("div", start, F.lit(MICROS_PER_DAY)).cast("int")
+
+
 def lead_micros(departure: Column | str, arrival: Column | str) -> Column:
     """Signed microseconds from departure to arrival; null when either text fails."""
     return instant_micros(arrival) - instant_micros(departure)

@@ -19,7 +19,7 @@ from harborlens.plans import pipeline
 from harborlens.session import work_dir
 from harborlens.sources.reports import read_report
 from harborlens.sources.feed import read_feed as read_feed_at
-from harborlens.sources.tables import FEED_TABLE, read_table, table_path
+from harborlens.sources.tables import FEED_TABLE, read_table, stored, table_path
 from harborlens.sources.warehouse import Warehouse
 
 
@@ -68,9 +68,13 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_ports(spark: SparkSession, folder: str) -> DataFrame:
-    """Both port ids of each complete line."""
+    """Both port ids of each complete line.
+
+    The ports are stored first, so Spark knows their size and does not shuffle the feed by port name.
+    """
     complete = complete_lines(spark, folder)
-    return shipments.resolve_ports(complete, ports.build_ports(complete)).select("seq", "origin_port_id", "dest_port_id")
+    known = stored(ports.build_ports(complete), work_dir(spark, "ports", fresh=True))
+    return shipments.resolve_ports(complete, known).select("seq", "origin_port_id", "dest_port_id")
 
 
 def build_shipments(spark: SparkSession, folder: str) -> DataFrame:

@@ -528,6 +528,62 @@ SELECT Departure_Month, count(*) AS Total_Shipments, count(eta) AS Dated_Arrival
        {_round_ratio('count(late) * 100', 'count(eta)', 1)} AS Late_Pct, {_lead_mean('late', 1)} AS Avg_Days_Late
 FROM d GROUP BY Departure_Month"""
 
+# Latest reported arrival of each line, and the lines' dates in microseconds.
+_ARRIVALS = f"""notices AS (
+  SELECT feed_seq AS seq, epoch_us(arrived_at) AS arrival FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed_seq ORDER BY notice_id DESC) AS rn
+    FROM arrival_notices WHERE arrived_at IS NOT NULL AND feed_seq IS NOT NULL)
+  WHERE rn = 1),
+dated AS (
+  SELECT c.*, {_instant('Date')} AS departure, {_instant('Predicted_ETA_Date')} AS promise, n.arrival
+  FROM complete c LEFT JOIN notices n USING (seq))"""
+
+
+def _day(micros: str) -> str:
+    return f"CAST(floor(CAST({micros} AS DECIMAL(38, 0)) / {_DAY_US}) AS INTEGER)"
+
+
+# Promised and actual lead times per origin of complete lines.
+DELIVERY_VS_PROMISE_SQL = f"""WITH {_FEED}, {_ARRIVALS},
+r AS (SELECT Origin_Port, arrival AS told,
+             CASE WHEN departure IS NOT NULL AND promise IS NOT NULL THEN arrival END AS arrival, departure, promise FROM dated),
+d AS (SELECT *, abs(arrival - departure) AS actual, CASE WHEN arrival IS NOT NULL THEN abs(promise - departure) END AS promised FROM r)
+SELECT Origin_Port, count(*) AS Total_Shipments, count(told) AS Delivered_Shipments,
+       {_lead_mean('actual', 1)} AS Avg_Actual_Lead_Days, {_lead_mean('promised', 1)} AS Avg_Promised_Lead_Days,
+       count(*) FILTER (WHERE {_day('arrival')} > {_day('promise')}) AS Late_Shipments
+FROM d GROUP BY Origin_Port"""
+
+# The seven days with the most predicted arrivals, by comparing each day of arrivals with all others of its port.
+INBOUND_PEAKS_SQL = f"""WITH {_FEED},
+d AS (SELECT Destination_Port, {_day(_instant('Predicted_ETA_Date'))} AS day, count(*) AS n
+      FROM complete WHERE {_instant('Predicted_ETA_Date')} IS NOT NULL GROUP BY ALL),
+w AS (SELECT a.Destination_Port, a.day, CAST(sum(b.n) AS BIGINT) AS n FROM d a
+      JOIN d b ON a.Destination_Port = b.Destination_Port AND b.day BETWEEN a.day AND a.day + 6 GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY Destination_Port ORDER BY n DESC, day) AS rn FROM w)
+SELECT Destination_Port, (SELECT CAST(sum(n) AS BIGINT) FROM d WHERE d.Destination_Port = best.Destination_Port) AS Inbound_Shipments,
+       n AS Peak_Shipments, DATE '1970-01-01' + day AS Peak_Start
+FROM best WHERE rn = 1"""
+
+# Shipments under way, counted anew on every day with a change.
+INBOUND_AFLOAT_SQL = f"""WITH {_FEED}, {_ARRIVALS},
+used AS (SELECT Destination_Port, {_day('departure')} AS first, {_day('COALESCE(arrival, promise)')} AS last FROM dated),
+trips AS (SELECT * FROM used WHERE last > first),
+days AS (SELECT Destination_Port, first AS day FROM trips UNION SELECT Destination_Port, last FROM trips)
+SELECT d.Destination_Port, DATE '1970-01-01' + d.day AS day, count(*) FILTER (WHERE first = day) AS departed,
+       count(*) FILTER (WHERE last = day) AS arrived, count(*) FILTER (WHERE first <= day AND day < last) AS afloat
+FROM days d JOIN trips t ON d.Destination_Port = t.Destination_Port GROUP BY ALL"""
+
+# What each row breaks that leaves a repaired warehouse.
+REPAIR_WAREHOUSE_SQL = """WITH broken AS (
+  SELECT shipment_id, 'fk_origin_port' AS c FROM shipment_ledger
+  WHERE origin_port_id IS NOT NULL AND origin_port_id NOT IN (SELECT port_id FROM port_registry)
+  UNION ALL SELECT shipment_id, 'fk_dest_port' FROM shipment_ledger
+  WHERE dest_port_id IS NOT NULL AND dest_port_id NOT IN (SELECT port_id FROM port_registry))
+SELECT 'shipments' AS table_name, shipment_id AS row_id, c AS constraint_name FROM broken
+UNION ALL SELECT 'costs', cost_id, 'fk_shipment' FROM shipment_costs
+WHERE shipment_id IS NOT NULL AND shipment_id NOT IN (
+  SELECT shipment_id FROM shipment_ledger WHERE shipment_id NOT IN (SELECT shipment_id FROM broken))"""
+
 REFERENCE_SQL: dict[str, str] = {
     "read_feed": READ_FEED_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -592,4 +648,8 @@ REFERENCE_SQL: dict[str, str] = {
     "carrier_lead_times": CARRIER_LEAD_TIMES_SQL,
     "late_lines_by_month": LATE_LINES_BY_MONTH_SQL,
     "stream_late_lines_by_month": LATE_LINES_BY_MONTH_SQL,
+    "delivery_vs_promise": DELIVERY_VS_PROMISE_SQL,
+    "inbound_peaks": INBOUND_PEAKS_SQL,
+    "inbound_afloat": INBOUND_AFLOAT_SQL,
+    "repair_warehouse": REPAIR_WAREHOUSE_SQL,
 }

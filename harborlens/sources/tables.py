@@ -20,3 +20,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def warehouse_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(ports, shipments, costs)`` of the standalone warehouse stored in ``folder``."""
     return tuple(read_table(spark, folder, WAREHOUSE_TABLES[role]) for role in ("ports", "shipments", "costs"))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back: later steps start from files of known size."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("shipment_feed", "port_registry", "shipment_ledger", "shipment_costs")
+TABLES = ("shipment_feed", "port_registry", "shipment_ledger", "shipment_costs", "arrival_notices", "freight_invoices")
 
 
 @pytest.fixture(scope="session")
