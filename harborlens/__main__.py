@@ -2,7 +2,7 @@
 
 Commands:
   run          feed -> full refresh of the warehouse -> five reports
-  incremental  append the feed lines newer than the warehouse's last load; without a seq column, those it does not hold
+  incremental  append the feed lines newer than the warehouse's last load; without a seq column, those it does not hold (--new-lines: all)
   reports      five reports from a stored warehouse
   audit        key, reference and date-order violations of a stored warehouse
   staleness    per departure month, feed lines that landed after their predicted arrival
@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["run", "incremental", "reports", "audit", "staleness"])
     parser.add_argument("--feed", help="path of the shipment feed")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the feed")
-    parser.add_argument("--multiline", action="store_true", help="CSV fields in quotes may hold line breaks")
+    parser.add_argument("--single-lines", action="store_true", help="no CSV field holds a line break, so tasks may share a large file")
+    parser.add_argument("--new-lines", action="store_true", help="incremental: a feed without seq holds new lines only, not the loaded ones too")
     parser.add_argument("--invoices", help="Parquet table of real costs by feed line; without it costs are synthetic")
     parser.add_argument("--warehouse", help="root path of the warehouse tables")
     parser.add_argument("--variant", default="pipeline", choices=["pipeline", "standalone"])
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command in ("run", "incremental"):
         if not args.feed:
             parser.error("--feed is required")
-        feed = read_feed(spark, args.feed, fmt=args.format, multiline=args.multiline)
+        feed = read_feed(spark, args.feed, fmt=args.format, multiline=not args.single_lines)
         if args.command == "run":
             if not args.reports:
                 parser.error("--reports is required")
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
             for name, rows in written.items():
                 print(f"{name}\t{rows}")
         else:
-            stored = pipeline.incremental_load(feed, warehouse, args.seed)
+            stored = pipeline.incremental_load(feed, warehouse, args.seed, args.new_lines)
             print(f"shipments\t{stored.count()}")
     elif args.command == "reports":
         if not args.reports:

@@ -20,7 +20,8 @@ from harborlens.operators.ports import first_mentions, number_ports
 from harborlens.operators.ranking import busiest_destinations, slowest_origins, top_cost_origins, top_routes, with_rank
 from harborlens.operators.shipments import build_shipments
 from harborlens.schemas import FEED_FIELDS
-from harborlens.sources.feed import in_landing_order, normalize_feed
+from harborlens.sources.feed import in_landing_order, normalize_feed, read_feed
+from harborlens.sources.releases import Releases
 from harborlens.sources.reports import write_reports
 from harborlens.sources.warehouse import Warehouse, path_exists
 
@@ -91,6 +92,36 @@ def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42, invoic
     return warehouse.table("shipments")
 
 
+def refresh_warehouse(feed: DataFrame, releases: Releases, seed: int = 42, invoices: DataFrame | None = None) -> Warehouse:
+    """Full refresh that readers see in one move, when all three tables are complete; returns the new tables.
+
+    A refresh that stops leaves the old tables current; the next one overwrites what it left.
+    """
+    load_warehouse(feed, releases.upcoming(), seed, invoices)
+    releases.release()
+    return releases.current()
+
+
+def load_feed_csv(spark: SparkSession, path: str, root: str, reports_dir: str, seed: int = 42) -> DataFrame:
+    """The whole run from a plain CSV feed with a header: warehouse under ``root``, five reports in ``reports_dir``.
+
+    Lines need no number: shipment ids follow from their content, so a rerun on the same
+    file gives the same ids. Returns the stored shipments with their port names.
+    """
+    warehouse = Warehouse(spark, root)
+    run_pipeline(spark, read_feed(spark, path, fmt="csv"), warehouse, reports_dir, seed)
+    return named_shipments(warehouse)
+
+
+def named_shipments(warehouse: Warehouse) -> DataFrame:
+    """The stored shipments with the names of their ports in place of the ids."""
+    ports = warehouse.table("ports")
+    origin = ports.select(F.col("port_id").alias("origin_port_id"), F.col("port_name").alias("origin_port"))
+    dest = ports.select(F.col("port_id").alias("dest_port_id"), F.col("port_name").alias("destination_port"))
+    named = warehouse.table("shipments").join(origin, "origin_port_id").join(dest, "dest_port_id")
+    return named.select("shipment_id", "tracking_number", "origin_port", "destination_port", "departure_date", "arrival_date")
+
+
 def _lines_not_stored(complete: DataFrame, warehouse: Warehouse, mark: int) -> DataFrame:
     """Complete lines that the warehouse does not hold yet, numbered from ``mark + 1``.
 
@@ -110,12 +141,13 @@ def _lines_not_stored(complete: DataFrame, warehouse: Warehouse, mark: int) -> D
     return number_by_content(complete.select(*FEED_FIELDS).exceptAll(held), start=mark)
 
 
-def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> DataFrame:
+def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42, new_lines_only: bool = False) -> DataFrame:
     """Append feed lines newer than the last loaded ``seq`` to an existing warehouse.
 
-    Where the feed came without a ``seq`` column, the new lines are those whose
-    content the warehouse does not hold yet, so the feed may be the whole one or
-    its new lines only. A warehouse should be fed in one of the two forms.
+    A feed without a ``seq`` column may come in two forms. A whole feed holds the
+    loaded lines too: its new lines are those whose content the warehouse does not
+    hold yet. With ``new_lines_only`` every line is new, also one equal to a stored
+    line; such a load adds its lines again when it is repeated after its end.
 
     Steps, each safe to repeat, so a failed run resumes without duplicates:
     new port names get the ids after the largest one (origins by seq before
@@ -130,7 +162,8 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse, seed: int = 42) -> D
     mark = stored.agg(F.max("seq")).first()[0]
     complete = drop_incomplete(feed)
     if not in_landing_order(feed):
-        new_lines = _lines_not_stored(complete, warehouse, mark or 0)
+        lines = complete.select(*FEED_FIELDS)
+        new_lines = number_by_content(lines, start=mark or 0) if new_lines_only else _lines_not_stored(complete, warehouse, mark or 0)
     else:
         new_lines = complete if mark is None else complete.filter(F.col("seq") > F.lit(mark))
 
@@ -239,7 +272,10 @@ __all__ = [
     "REPORTS",
     "dashboard_reports",
     "incremental_load",
+    "load_feed_csv",
     "load_warehouse",
+    "named_shipments",
+    "refresh_warehouse",
     "run_pipeline",
     "split_quarantine",
     "write_dashboard",

@@ -584,6 +584,27 @@ UNION ALL SELECT 'costs', cost_id, 'fk_shipment' FROM shipment_costs
 WHERE shipment_id IS NOT NULL AND shipment_id NOT IN (
   SELECT shipment_id FROM shipment_ledger WHERE shipment_id NOT IN (SELECT shipment_id FROM broken))"""
 
+# The origin report over real costs: invoices joined to complete lines.
+_INVOICED = f"""pairs AS (
+  SELECT c.*, i.freight_cost, i.custom_fee, i.inland_transport, abs({_lead('Date', 'Predicted_ETA_Date')}) AS lead,
+         i.freight_cost + i.custom_fee + i.inland_transport AS total
+  FROM complete c JOIN freight_invoices i ON c.seq = i.feed_seq),
+origins AS (
+  SELECT Origin_Port, count(*) AS Total_Shipments, {_lead_mean('lead', 1)} AS Avg_Lead_Time_Days,
+         {_money_mean('total', 0)} AS Avg_Total_Cost_USD
+  FROM pairs GROUP BY Origin_Port)"""
+STREAM_WAREHOUSE_SQL = f"WITH {_FEED}, {_INVOICED} SELECT * FROM origins"
+
+# All rows of the five reports over real costs.
+INCREMENTAL_REPORTS_SQL = f"""WITH {_FEED}, {_INVOICED}
+SELECT 'origin_cost' AS report, Origin_Port AS label, Total_Shipments AS shipments, Avg_Total_Cost_USD AS value FROM origins
+UNION ALL SELECT 'origin_time', Origin_Port, Total_Shipments, Avg_Lead_Time_Days FROM origins
+UNION ALL SELECT 'destination_density', Destination_Port, count(*), NULL FROM complete GROUP BY Destination_Port
+UNION ALL SELECT 'popular_routes', Origin_Port || ' ➔ ' || Destination_Port, count(*), NULL FROM complete GROUP BY ALL
+UNION ALL SELECT 'cost_breakdown', 'Freight Cost', NULL, {_money_mean('freight_cost', 2)} FROM pairs
+UNION ALL SELECT 'cost_breakdown', 'Customs Fee', NULL, {_money_mean('custom_fee', 2)} FROM pairs
+UNION ALL SELECT 'cost_breakdown', 'Inland Transport', NULL, {_money_mean('inland_transport', 2)} FROM pairs"""
+
 REFERENCE_SQL: dict[str, str] = {
     "read_feed": READ_FEED_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -652,4 +673,7 @@ REFERENCE_SQL: dict[str, str] = {
     "inbound_peaks": INBOUND_PEAKS_SQL,
     "inbound_afloat": INBOUND_AFLOAT_SQL,
     "repair_warehouse": REPAIR_WAREHOUSE_SQL,
+    "catalog_origin_kpis": ORIGIN_KPIS_SQL,
+    "stream_warehouse": STREAM_WAREHOUSE_SQL,
+    "incremental_reports": INCREMENTAL_REPORTS_SQL,
 }

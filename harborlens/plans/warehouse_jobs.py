@@ -8,8 +8,6 @@ given a path.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,21 +245,11 @@ def approx_total_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Storage
 
 
-def _table_counts(warehouse: Warehouse, names: dict[str, str] | None = None) -> DataFrame:
-    parts = [
-        warehouse.table(t).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit((names or {}).get(t, t)).alias("table_name"), "rows"
-        )
-        for t in TABLES
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def ensure_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create missing standalone tables empty, leave existing ones; then count each table."""
     warehouse = standalone_warehouse(spark, folder)
     warehouse.ensure()
-    return _table_counts(warehouse)
+    return warehouse.table_counts()
 
 
 def load_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -270,7 +258,7 @@ def load_table(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     warehouse.ensure()
     for table, source in zip(TABLES, warehouse_tables(spark, folder)):
         warehouse.append(table, source)
-    return _table_counts(warehouse)
+    return warehouse.table_counts()
 
 
 # A statement a user might run over the stored tables: what freight to each country costs.

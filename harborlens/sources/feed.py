@@ -44,15 +44,15 @@ def read_feed(
     fmt: str = "parquet",
     seq: str | None = "seq",
     extra: tuple[str, ...] = (),
-    multiline: bool = False,
+    multiline: bool = True,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read the feed at ``path`` (Parquet, or CSV with a header) and normalise it.
 
     A missing path raises at once, before any job runs. CSV fields are read as
     text by header name; doubled quotes escape a quote. A quoted field may
-    span lines only with ``multiline=True``, which makes each file one task;
-    by default large files stay splittable.
+    span lines, so each file is one task: let a large feed come in several files. Only
+    where no field does, ``multiline=False`` lets tasks share a file.
     """
     if fmt == "csv":
         raw = (

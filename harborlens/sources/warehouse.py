@@ -8,6 +8,7 @@ Parquet has no constraints, so keys are assigned by the load and audited by
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,32 +96,13 @@ class Warehouse:
             raise ValueError(f"{table} has no columns {sorted(unknown)}")
         return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
 
+    def table_counts(self) -> DataFrame:
+        """``(table_name, rows)`` of the three tables."""
+        counts = [self.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in TABLES]
+        return reduce(DataFrame.unionByName, counts)
+
     def sql(self, statement: str) -> DataFrame:
         """Run SQL over the stored tables, visible as ``ports``, ``shipments`` and ``costs``."""
         for t in TABLES:
             self.table(t).createOrReplaceTempView(t)
         return self.spark.sql(statement)
-
-
-def reset_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Drop and recreate the three pipeline tables empty: the start of a full refresh."""
-    warehouse = Warehouse(spark, root)
-    warehouse.reset()
-    return warehouse
-
-
-def ensure_warehouse(spark: SparkSession, root: str, variant: str = "standalone") -> Warehouse:
-    """Create the tables that are missing; keep existing tables and rows."""
-    warehouse = Warehouse(spark, root, variant=variant)
-    warehouse.ensure()
-    return warehouse
-
-
-def load_table(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
-    """Bulk-append ports, shipments or costs into the warehouse."""
-    warehouse.append(table, rows)
-
-
-def query_warehouse(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Scan the stored tables with SQL and return the rows as a DataFrame."""
-    return warehouse.sql(statement)
