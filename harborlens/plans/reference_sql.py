@@ -605,6 +605,18 @@ UNION ALL SELECT 'cost_breakdown', 'Freight Cost', NULL, {_money_mean('freight_c
 UNION ALL SELECT 'cost_breakdown', 'Customs Fee', NULL, {_money_mean('custom_fee', 2)} FROM pairs
 UNION ALL SELECT 'cost_breakdown', 'Inland Transport', NULL, {_money_mean('inland_transport', 2)} FROM pairs"""
 
+# Shipments promised before the last landing time and not reported as arrived under any of their lines.
+STREAM_OVERDUE_SHIPMENTS_SQL = f"""WITH whole AS (
+  SELECT *, {_norm('Shipment_ID')} AS tracking_number, {_instant('Predicted_ETA_Date')} AS promise FROM shipment_feed
+  WHERE NOT ({' OR '.join(_missing(f) for f in ('Origin_Port', 'Destination_Port', 'Date', 'Predicted_ETA_Date'))})),
+told AS (SELECT DISTINCT feed_seq FROM arrival_notices WHERE arrived_at IS NOT NULL AND feed_seq IS NOT NULL),
+trips AS (SELECT min(w.seq) AS seq, tracking_number, promise, count(t.feed_seq) AS notices
+          FROM whole w LEFT JOIN told t ON w.seq = t.feed_seq
+          GROUP BY Shipment_ID, Date, Origin_Port, Destination_Port, Predicted_ETA_Date, Carrier, TEU, Customer_Name, Status, Notes,
+                   tracking_number, promise)
+SELECT seq, tracking_number, CAST((SELECT epoch_us(max(received_at)) FROM shipment_feed) - promise AS BIGINT) // {_DAY_US} AS days_overdue
+FROM trips WHERE notices = 0 AND promise < (SELECT epoch_us(max(received_at)) FROM shipment_feed)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "read_feed": READ_FEED_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -676,4 +688,5 @@ REFERENCE_SQL: dict[str, str] = {
     "catalog_origin_kpis": ORIGIN_KPIS_SQL,
     "stream_warehouse": STREAM_WAREHOUSE_SQL,
     "incremental_reports": INCREMENTAL_REPORTS_SQL,
+    "stream_overdue_shipments": STREAM_OVERDUE_SHIPMENTS_SQL,
 }

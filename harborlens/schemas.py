@@ -12,6 +12,15 @@ from pyspark.sql.types import (
 
 MONEY = DecimalType(12, 2)
 
+
+def columns(**kinds: str) -> StructType:
+    """A schema from column names and type names, usable before a session exists."""
+    schema = StructType()
+    for name, kind in kinds.items():
+        schema.add(name, kind)
+    return schema
+
+
 # Feed fields the load uses, read by header name; all text.
 FEED_FIELDS = ("Shipment_ID", "Origin_Port", "Destination_Port", "Date", "Predicted_ETA_Date")
 # A line is complete when none of these is missing.
