@@ -30,11 +30,38 @@ class Notice:
     certain: tuple[str, ...]
 
 
-NOTICES = (
+# Phrases that the report counts by themselves.
+PHRASES = (
     Notice("under the mit license", "mit", 2, ("mit",)),
     Notice("apache license version 2", "apache-2", 2, ("apache", "2")),
     Notice("cc by nc", "cc-by-nc", 0, ("cc", "by", "nc")),
 )
+# Other short notices of common licences, as their publishers word them.
+NOTICES = (
+    *PHRASES,
+    Notice("the mit license mit", "mit", 1, ("mit",)),
+    Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 4, ()),
+    Notice("http www apache org licenses license 2 0", "apache-2", 2, ("apache", "2")),
+    Notice("gnu general public license version 2", "gpl-2", 3, ("gnu", "general", "2")),
+    Notice("gnu general public license version 3", "gpl-3", 3, ("gnu", "general", "3")),
+    Notice("gnu lesser general public license version 2 1", "lgpl-2.1", 3, ("gnu", "lesser", "2", "1")),
+    Notice("gnu lesser general public license version 3", "lgpl-3", 3, ("gnu", "lesser", "3")),
+    Notice("gnu affero general public license version 3", "agpl-3", 3, ("gnu", "affero", "3")),
+    Notice("mozilla public license version 2", "mpl-2", 3, ("mozilla", "2")),
+    Notice("eclipse public license version 2", "epl-2", 3, ("eclipse", "2")),
+    Notice("boost software license version 1", "bsl-1", 3, ("boost", "1")),
+    Notice("redistribution and use in source and binary forms with or without modification", "bsd", 4, ()),
+    Notice("3 clause bsd license", "bsd-3", 1, ("3", "bsd")),
+    Notice("bsd 3 clause license", "bsd-3", 1, ("3", "bsd")),
+    Notice("2 clause bsd license", "bsd-2", 1, ("2", "bsd")),
+    Notice("bsd 2 clause license", "bsd-2", 1, ("2", "bsd")),
+    Notice("under the isc license", "isc", 2, ("isc",)),
+    Notice("cc by sa", "cc-by-sa", 0, ("cc", "by", "sa")),
+    Notice("cc by nd", "cc-by-nd", 0, ("cc", "by", "nd")),
+    Notice("creative commons attribution noncommercial", "cc-by-nc", 3, ()),
+    Notice("creative commons attribution sharealike", "cc-by-sa", 3, ()),
+    Notice("creative commons attribution 4 0", "cc-by", 2, ("4", "0")),
+)
 SPANS = "array<struct<label:string,first_word:long,n_words:long,edits:int,found:string>>"
 
 # ASCII letters as lower case, digits and all other bytes above ASCII stay; the rest separates words.
@@ -112,12 +139,12 @@ _SPANS = pa.list_(
 
 
 def licence_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence notices per document: exact places, labels with and without misspelt notices, and a score.
+    """Licence notices per document: exact places of PHRASES with their labels, all labels found, and a score.
 
     The score is 1 for a document with an exact notice, less with edits, and 0 without any.
     """
     found = find_notices(documents(spark, folder))
-    exact = F.filter("notices", lambda n: n.edits == 0)
+    exact = F.filter("notices", lambda n: (n.edits == 0) & n.found.isin([p.words for p in PHRASES]))
 
     def labels(spans: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda n: n.label))), ",")

@@ -1,7 +1,7 @@
 import random
 import re
 
-from harborlens.llm.license_notices import NOTICES, find_notices, licence_report
+from harborlens.llm.license_notices import NOTICES, PHRASES, find_notices, licence_report
 from tests.llm.conftest import pairs
 
 
@@ -44,7 +44,18 @@ def test_misspelt_notices(spark):
         "under the bsd license": [],
         "apache licens version 2": ["apache-2"],
         "apache license version 1": [],
-        "cc by nd": [],
+        "cc by xx": [],
+        "Licensed under the GNU General Public License, version 3.": ["gpl-3"],
+        "gnu generel public licence version 3": [],
+        "gnu general pubic licence version 3": ["gpl-3"],
+        "gnu general public license version 4": [],
+        "gnu lesser general public license version 3": ["lgpl-3"],
+        "GNU Affero Genral Public License, Version 3.0": ["agpl-3"],
+        "the 3-clause BSD licence": ["bsd-3"],
+        "the 4-clause BSD license": [],
+        "Creative Commons Attribution-ShareAlike 4.0": ["cc-by-sa"],
+        "permission is hereby granted, free of charge, to any persons obtaining a copy": ["mit"],
+        "permission is hereby denied to any person obtaining a copy": [],
         "x" * 70_000 + " under thee mit license": ["mit"],
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -54,6 +65,16 @@ def test_misspelt_notices(spark):
     assert (place.first_word, place.n_words, place.edits, place.found) == (1, 4, 2, "unter the mit licence")
 
 
+def test_report_counts_its_own_phrases_only(spark, data_root):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
+    for r in licence_report(spark, f"{data_root}/sf0.01").collect():
+        line = words(texts[r.doc_id])
+        found = [(i, n.label) for n in PHRASES for i in range(len(line)) if line[i : i + len(n.words.split())] == n.words.split()]
+        places = [i for i, _ in found]
+        want = (len(found), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in found})))
+        assert (r.n_base, r.first_word, r.last_word, r.base_labels) == want
+
+
 def test_report_of_a_folder(spark, data_root):
     for r in licence_report(spark, f"{data_root}/sf0.001").collect():
         assert 0 <= r.score <= 1 and set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(","))
