@@ -17,9 +17,9 @@ def test_kept_documents_are_clean_distinct_and_packed(spark, data_root):
     texts = {r.doc_id: r.text for r in docs.collect()}
     pieces = corpus_pipeline.run(spark, folder).collect()
     kept = {p.doc_id for p in pieces}
-    assert max(p.offset + p.length for p in pieces) <= 2048
+    assert max(p.offset + len(p.ids) // 4 for p in pieces) <= 2048
     for doc_id in kept:
-        own = sorted((p.start, p.length, p.doc_tokens) for p in pieces if p.doc_id == doc_id)
+        own = sorted((p.start, len(p.ids) // 4, p.doc_tokens) for p in pieces if p.doc_id == doc_id)
         assert sum(n for _, n, _ in own) == own[0][2] and own[0][0] == 0
 
     sets = {i: shingles(texts[i]) for i in texts if texts[i] and texts[i].strip()}
