@@ -13,6 +13,11 @@
    unit returns how many links each node has, and enough pairs to connect the linked nodes.
 5. Connected components of those pairs are the groups of near-duplicates.
 
+Counting links takes every pair of a group. Where only the groups are wanted
+(``near_duplicate_classes``), all blocks of a cell first meet its first block. That
+connects most near copies, and only nodes still apart meet afterwards, so the work
+grows in proportion to a group.
+
 No step drops or caps candidates: the ordering and the cells only decide where
 two similar documents meet.
 """
@@ -20,11 +25,12 @@ two similar documents meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harborlens.llm.components import connected_components
@@ -53,25 +59,49 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nothing. Where a ``doc_id`` repeats, each row gets the group of its own text;
     texts that share their smallest ``doc_id`` count as one. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    seen = stored(docs.mapInArrow(_sets_and_frequent, "doc_id long, n_shingles long, node long, token long, seen long"), "sets")
-    rows = seen.where("token IS NULL").select("doc_id", "n_shingles", "node")
-    linkable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = stored(linkable.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "nodes")
-
-    cells = stored(_cells(docs, _frequent(seen)), "cells")
-    links = stored(_links(docs, cells, nodes), "tree-links")
+    docs, rows, nodes, frequent = _nodes(docs)
+    cells = stored(_units(_blocks(docs, frequent)), "cells")
+    # ``cells`` grows with the documents, so it is never broadcast to them.
+    links = stored(_links(docs.hint("merge"), cells, nodes), "tree-links")
     groups = connected_components(links.where("a IS NOT NULL"))
     found = links.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.sum("n_links").alias("found"))
 
     merged = nodes.join(groups, nodes.first_id == groups.id, "left").join(found, ["node", "n_shingles"], "left")
     n_links = (F.col("copies") - 1 + F.coalesce("found", F.lit(0))).alias("n_links")
-    merged = merged.select("node", "n_shingles", "copies", F.coalesce("component_id", "first_id").alias("component_id"), n_links)
+    return _of_rows(rows, nodes, merged, n_links, F.lit(0).cast("long"))
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, linked)``: the groups of ``near_duplicate_groups`` without counts.
+
+    ``linked`` tells whether the row links with another; near copies under one ``doc_id`` alone
+    don't count. Nulls, repeated ids and texts without words are treated as there.
+    """
+    docs, rows, nodes, frequent = _nodes(docs)
+    groups = _connected(docs, stored(_blocks(docs, frequent), "blocks"), nodes)
+    linked = ((F.col("copies") > 1) | F.col("id").isNotNull()).alias("linked")
+    return _of_rows(rows, nodes, nodes.join(groups, nodes.first_id == groups.id, "left"), linked, F.lit(False))
+
+
+def _nodes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, np.ndarray]:
+    """The documents as typed columns; ``(doc_id, n_shingles, node)`` of each; the distinct sets; and frequent shingles."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    seen = stored(docs.mapInArrow(_sets_and_frequent, "doc_id long, n_shingles long, node long, token long, seen long"), "sets")
+    rows = seen.where("token IS NULL").select("doc_id", "n_shingles", "node")
+    nodes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node", "n_shingles")
+    nodes = stored(nodes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "nodes")
+    return docs, rows, nodes, _frequent(seen)
+
+
+def _of_rows(rows: DataFrame, nodes: DataFrame, merged: DataFrame, value: Column, none: Column) -> DataFrame:
+    """Group and ``value`` of each row's node in ``merged``; rows that cannot link get their own id and ``none``."""
+    merged = merged.select("node", "n_shingles", "copies", F.coalesce("component_id", "first_id").alias("component_id"), value)
     total = nodes.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    linkable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     joined = join_groups(linkable, stored(merged, "node-groups"), ["node", "n_shingles"], "copies", total)
-    joined = joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    joined = joined.select("doc_id", "n_shingles", *merged.columns[3:])
     alone = rows.where("n_shingles = 0 OR doc_id IS NULL")
-    return joined.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long")))
+    return joined.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), none))
 
 
 def _sets_and_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,12 +153,8 @@ def posting_length(n: int) -> int:
     return n - (PERCENT * n + 99) // 100 + max(1, n // 20)
 
 
-def _cells(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(unit, side, cell, node, n_shingles)``: the units of work in which each node meets those like it.
-
-    ``side`` is 0 in the unit that compares a block with itself. In a unit of two
-    blocks it is 1 or 2, and only nodes of different sides are to be compared.
-    """
+def _blocks(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(cell, node, n_shingles, block, blocks)``: the cells in which each node meets those like it, cut into blocks."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, (4 * partitions).bit_length())
     by_token = np.argsort(frequent)
@@ -184,11 +210,54 @@ def _cells(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     met = stored(met.select("cell", "node", "size"), "meetings")
     blocks = stored(met.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"), "cell-sizes")
     blocks = blocks.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    placed = join_groups(met, blocks, ["cell"], "n", met.count()).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = join_groups(met, blocks, ["cell"], "n", met.count())
+    return placed.select("cell", "node", F.col("size").alias("n_shingles"), _dealt(F.col("blocks")).alias("block"), "blocks")
+
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks).cast("int")
+
+
+def _units(placed: DataFrame, meets: Column | None = None) -> DataFrame:
+    """``(unit, side, cell, node, n_shingles)``: each node once for every block that its own ``block`` meets.
+
+    A block meets the first ``meets`` blocks of its cell, or all ``blocks``. ``side`` is 0 in the unit
+    that compares a block with itself. In a unit of two blocks it is 1 or 2, and only
+    nodes of different sides are to be compared.
+    """
+    meets = F.col("blocks") if meets is None else meets
+    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
     unit = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
     side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
-    return other.select(unit.alias("unit"), side.alias("side"), "cell", "node", F.col("size").alias("n_shingles"))
+    return other.select(unit.alias("unit"), side.alias("side"), "cell", "node", "n_shingles")
+
+
+def _connected(docs: DataFrame, blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(id, component_id)`` of all linked nodes, by their smallest document ids."""
+    meets_first = F.when(F.col("block") == 0, F.col("blocks")).otherwise(1)
+    pairs = stored(_links(docs.hint("merge"), _units(blocks, meets_first), nodes, every=False), "first-links")
+    groups = connected_components(pairs)
+    apart = blocks.where("block > 0")
+    if apart.isEmpty():
+        return groups
+    groups = stored(groups, "first-groups")
+    apart = apart.join(nodes, ["node", "n_shingles"]).join(groups, F.col("first_id") == F.col("id"), "left")
+    apart = stored(apart.select("cell", "node", "n_shingles", F.coalesce("component_id", "first_id").alias("group")), "unmet")
+
+    # The largest group of a cell is connected already: its nodes meet only those of other groups.
+    sizes = apart.groupBy("cell", "group").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("cell").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
+    others, main = F.ceil((F.col("n") - F.col("main.n")) / BLOCK), F.ceil(F.col("main.n") / BLOCK)
+    sizes = sizes.select("cell", "n", F.col("main.group").alias("main"), others.cast("int").alias("others"), main.cast("int").alias("mains"))
+    sizes = stored(sizes, "unmet-sizes")
+    placed = join_groups(apart, sizes, ["cell"], "n", apart.count())
+    in_main = F.col("group") == F.col("main")
+    placed = placed.withColumn("block", F.when(in_main, F.col("others") + _dealt(F.col("mains"))).otherwise(_dealt(F.col("others"))))
+    rest = stored(_units(placed, F.col("others") + F.when(in_main, 0).otherwise(F.col("mains"))), "unmet-cells")
+    if rest.isEmpty():
+        return groups
+    more = stored(_links(docs, rest, nodes, every=False), "more-links")
+    return connected_components(pairs.select("a", "b").union(more.select("a", "b")))
 
 
 def _meet(posts: pd.DataFrame) -> pd.DataFrame:
@@ -208,18 +277,20 @@ def _meet(posts: pd.DataFrame) -> pd.DataFrame:
     return met.groupby(["cell", "node", "size"]).size().rename("shared").reset_index()
 
 
-def _links(docs: DataFrame, cells: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(a, b)``: document ids that connect every group; in other rows ``(node, n_shingles, n_links)``, to be added up."""
+def _links(docs: DataFrame, cells: DataFrame, nodes: DataFrame, every: bool = True) -> DataFrame:
+    """``(a, b)``: document ids that connect every group; in other rows ``(node, n_shingles, n_links)``, to be added up.
+
+    Without ``every``, pairs connected through others are not compared, and nothing is counted.
+    """
     places = F.collect_list(F.struct("unit", "side", "cell")).alias("places")
     units = cells.groupBy("node", "n_shingles").agg(places, F.collect_set("cell").alias("cells"))
     wanted = units.join(nodes, ["node", "n_shingles"]).select(F.col("first_id").alias("doc_id"), "node", "copies", "places", "cells")
-    # ``wanted`` grows with the documents, so it is never broadcast. Texts travel, as they
-    # compress well and hashes of shingles don't.
-    members = docs.join(wanted.hint("merge"), "doc_id").withColumn("place", F.explode("places"))
+    # Texts travel, as they compress well and hashes of shingles don't.
+    members = docs.join(wanted, "doc_id").withColumn("place", F.explode("places"))
     earlier = F.filter("cells", lambda cell: cell < F.col("place.cell")).alias("earlier")
     members = members.select("place.unit", "place.side", earlier, "doc_id", "node", "copies", "text")
     members = members.repartition("unit").sortWithinPartitions("unit", "doc_id")
-    return members.mapInArrow(_unit_links, "a long, b long, node long, n_shingles long, n_links long")
+    return members.mapInArrow(partial(_unit_links, every), "a long, b long, node long, n_shingles long, n_links long")
 
 
 def _met_elsewhere(side: list[int], earlier: list[np.ndarray]) -> np.ndarray:
@@ -236,19 +307,20 @@ def _met_elsewhere(side: list[int], earlier: list[np.ndarray]) -> np.ndarray:
     return marks
 
 
-def _unit_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_links(every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each unit; the rows of a unit follow one another."""
     names = ["unit", "side", "earlier", "doc_id", "node", "copies", "text"]
     unit, members = None, {}
 
     def links() -> pa.RecordBatch:
         side, earlier, ids, copies, sets = zip(*members.values(), strict=True)
-        left, right = linked_pairs(list(sets), PERCENT, _met_elsewhere(side, earlier))
+        left, right = linked_pairs(list(sets), PERCENT, _met_elsewhere(side, earlier), every)
         first = first_connected(len(ids), left, right)
         ids, copies = np.array(ids, np.int64), np.array(copies, np.int64)
         n_links = np.zeros(len(ids), np.int64)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
+        if every:
+            np.add.at(n_links, left, copies[right])
+            np.add.at(n_links, right, copies[left])
         joined, counted = np.flatnonzero(first != np.arange(len(ids))), np.flatnonzero(n_links)
         size = np.array([len(x) for x in sets], np.int64)
         pairs = [ids[joined], ids[first[joined]]]
@@ -283,7 +355,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     text, also where its ``doc_id`` repeats; of rows that repeat both, one stays.
     """
     key = row_key(F.col("text").cast("string"))
-    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).where("n_links > 0")
+    groups = near_duplicate_classes(docs.select(key.alias("doc_id"), "text")).where("linked")
     groups = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
     ids = docs.select(key.alias("row_key"), F.col("doc_id").cast("long").alias("doc_id")).distinct()
     members = stored(groups.join(ids, "row_key"), "group-members")

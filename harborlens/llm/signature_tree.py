@@ -62,12 +62,16 @@ class Node:
         self.children = [Node(sets, rows[:half]), Node(sets, rows[half:])] if len(rows) > LEAF else []
 
 
-def linked_pairs(tokens: list[np.ndarray], percent: int, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(
+    tokens: list[np.ndarray], percent: int, skip: np.ndarray | None = None, every: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """Both ends of every pair of rows whose Jaccard similarity is at least ``percent`` / 100.
 
     Two sets link when ``100 * |A & B| >= percent * |A | B|``. Each pair is returned
     once; those marked in the symmetric matrix ``skip`` are left out. A pair of nodes
-    is passed over when their sizes or bitmaps rule out any link between them.
+    is passed over when their sizes or bitmaps rule out any link between them. Without
+    ``every``, so is one whose sets are all connected by pairs found before: the
+    result then connects all linked sets, but lacks other pairs.
     """
     none = np.zeros(0, np.int64)
     if len(tokens) < 2:
@@ -77,9 +81,12 @@ def linked_pairs(tokens: list[np.ndarray], percent: int, skip: np.ndarray | None
     sets = Sets([tokens[i] for i in order])
     wanted = np.triu(np.ones((len(order), len(order)), bool) if skip is None else ~skip[np.ix_(order, order)], 1)
     root = Node(sets, np.arange(len(order)))
+    group = None if every else np.arange(len(order))
     todo, left, right = [(root, root)], [none], [none]
     while todo:
         a, b = todo.pop()  # the rows of ``a`` are those of ``b`` or stand before them
+        if group is not None and (group[a.rows] == group[b.rows[0]]).all() and (group[b.rows] == group[b.rows[0]]).all():
+            continue
         if not _possible(a, b, percent):
             continue
         if a is b and a.children:
@@ -90,7 +97,7 @@ def linked_pairs(tokens: list[np.ndarray], percent: int, skip: np.ndarray | None
         elif b.children:
             todo += [(a, x) for x in b.children]
         else:
-            for i, others in _linked(sets, a.rows, b.rows, wanted, percent):
+            for i, others in _linked(sets, a.rows, b.rows, wanted, percent, group):
                 left.append(np.full(len(others), i))
                 right.append(others)
     return order[np.concatenate(left)], order[np.concatenate(right)]
@@ -103,11 +110,18 @@ def _possible(a: Node, b: Node, percent: int) -> bool:
     return (100 + percent) * overlap >= percent * (a.low + b.low)
 
 
-def _linked(sets: Sets, a: np.ndarray, b: np.ndarray, wanted: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
-    """For rows of ``a`` the rows of ``b`` linked with them, among the ``wanted`` pairs."""
+def _linked(
+    sets: Sets, a: np.ndarray, b: np.ndarray, wanted: np.ndarray, percent: int, group: np.ndarray | None
+) -> list[tuple[int, np.ndarray]]:
+    """For rows of ``a`` the rows of ``b`` linked with them, among the ``wanted`` pairs.
+
+    If ``group`` is given, only pairs of different groups count, and linked groups are merged in it.
+    """
     found = []
     for i in a.tolist():
         others = b[wanted[i, b]]
+        if group is not None:
+            others = others[group[others] != group[i]]
         size = sets.size[others]
         others = others[(100 * size >= percent * sets.size[i]) & (100 * sets.size[i] >= percent * size)]
         if not len(others):
@@ -120,6 +134,8 @@ def _linked(sets: Sets, a: np.ndarray, b: np.ndarray, wanted: np.ndarray, percen
         others = others[100 * shared >= percent * (sets.size[i] + sets.size[others] - shared)]
         if len(others):
             found.append((i, others))
+            if group is not None:
+                group[np.isin(group, group[others])] = group[i]
     return found
 
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from harborlens.llm import jaccard_join
-from harborlens.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups, near_duplicates
+from harborlens.llm.jaccard_join import keep_one_of_each_group, near_duplicate_classes, near_duplicate_groups, near_duplicates
 from harborlens.llm.signature_tree import first_connected, linked_pairs
 
 
@@ -71,6 +71,33 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     assert result(near_duplicate_groups(docs)) == brute_force(rows)
 
 
+def test_groups_without_counts_match_all_pairs(spark, monkeypatch):
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    expected = {(i, size, group, links > 0) for i, size, group, links in brute_force(rows)}
+    for block in (jaccard_join.BLOCK, 7):
+        monkeypatch.setattr(jaccard_join, "BLOCK", block)
+        assert {tuple(r) for r in near_duplicate_classes(docs).collect()} == expected
+    assert near_duplicate_classes(docs.limit(0)).collect() == []
+
+
+def test_texts_of_a_large_group_are_not_sent_to_every_block(spark, monkeypatch):
+    """300 near copies in 15 blocks or more: each text travels about twice, not 15 times."""
+    rng = random.Random(1)
+    words = [f"w{i}" for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(edited(words, 2, rng))) for i in range(300)], "doc_id long, text string")
+    sent, links = [], jaccard_join._links
+
+    def counted(docs, cells, *args, **kwargs):
+        sent.append(cells.groupBy("cell").count().agg({"count": "max"}).first()[0])
+        return links(docs, cells, *args, **kwargs)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK", 20)
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    assert {r.component_id for r in near_duplicate_classes(docs).collect()} == {0}
+    assert len(sent) == 1 and sent[0] < 3 * 300
+
+
 def test_groups_of_the_small_tables(spark, data_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").collect()]
     assert result(near_duplicates(spark, f"{data_root}/sf0.001")) == brute_force(rows)
@@ -97,4 +124,7 @@ def test_tree_finds_exactly_the_linked_sets(sets):
     of = list(range(len(sets)))
     for i, j in every:
         of = [of[i] if x == of[j] else x for x in of]
-    assert first_connected(len(sets), left, right).tolist() == [of.index(x) for x in of]
+    few = linked_pairs([np.array(sorted(s), np.uint64) for s in sets], 75, every=False)
+    assert len(few[0]) <= len(left)
+    for pairs in ((left, right), few):
+        assert first_connected(len(sets), *pairs).tolist() == [of.index(x) for x in of]
