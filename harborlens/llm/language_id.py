@@ -12,6 +12,7 @@ language; everything else covers whole texts and all rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -76,8 +77,10 @@ def _hashes(codes: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
 
 def learn(texts: list[str]) -> list[Level]:
     """Interpolated Kneser-Ney levels, lowest order first."""
-    words, times = np.unique(np.array([w for t in texts for w in _LETTERS(t.lower())], object), return_counts=True)
-    codes, places = _codes(words.tolist())
+    seen = Counter(w for t in texts for w in _LETTERS(t.lower()))
+    words = sorted(seen)
+    times = [seen[w] for w in words]
+    codes, places = _codes(words)
     weight = np.repeat(times, [len(w) + 1 for w in words])
     grams, before = _hashes(codes, places), _hashes(codes, places - 1)
     levels = []
