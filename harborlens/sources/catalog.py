@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from harborlens.schemas import WAREHOUSE_SCHEMAS
 from harborlens.sources.warehouse import TABLES
 
-# Rows of the larger table in one bucket, which one task reads: some hundred MB.
-BUCKET_ROWS = 4_000_000
+# Rows of the larger table in one bucket. One task folds and joins a whole bucket of both
+# tables, in about 800 bytes of memory a row. Larger tables get more buckets, not larger ones.
+BUCKET_ROWS = 500_000
 BUCKETED = ("shipments", "costs")
 # Number of the feed line: of use to loads only.
 INTERNAL = ("seq",)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from harborlens.__main__ import main
 from harborlens.operators.aggregates import origin_kpis
@@ -55,6 +56,15 @@ def test_costs_meet_their_shipments_without_a_shuffle(spark, data_root, database
     assert sorted(kpis.collect()) == sorted(origin_kpis(tables[1], tables[0], tables[2]).collect())
 
 
+def test_large_tables_get_more_buckets_not_larger_ones(spark, database):
+    shipments = spark.range(1_200_000).withColumnRenamed("id", "shipment_id")
+    costs = shipments.select(F.col("shipment_id").alias("cost_id"), "shipment_id")
+    database.publish(spark.range(1).withColumnRenamed("id", "port_id"), shipments, costs)
+    for table in database.tables()[1:]:
+        buckets = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+        assert sum(buckets) == 1_200_000 and max(buckets) < 600_000
+
+
 def test_reset_leaves_other_tables(spark, data_root, database):
     spark.range(3).write.saveAsTable(database.name("notes"))
     database.publish(*warehouse_tables(spark, f"{data_root}/sf0.001"))
