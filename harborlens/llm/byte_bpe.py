@@ -4,6 +4,8 @@ Every byte of a token is mapped to one character, every token becomes a piece
 whose score is its negative rank, and normalisation is the identity. Merging by
 best score is then the same as merging by lowest rank. Texts are split into
 pre-tokens first, as merges never cross them; decoding maps ids back to bytes.
+Both work on a few rows at a time, so a task's memory hardly depends on how many
+rows Spark hands over at once.
 """
 
 from __future__ import annotations
@@ -12,9 +14,11 @@ import base64
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +27,10 @@ from sentencepiece import SentencePieceProcessor
 from harborlens.llm.storage import documents
 from harborlens.llm.tokenizer_files import SPLIT, tokenizer_file
 
-# Pre-tokens whose ids a Python worker remembers.
-CACHE = 1 << 18
+# Pre-tokens whose ids a Python worker remembers, and the most characters of such a pre-token.
+CACHE, LONGEST = 1 << 18, 64
+# Rows are encoded or decoded together until their texts have so many bytes, or their ids so many places.
+TOGETHER = 1 << 20
 _FIRST = 0x100
 _CHARACTERS = {b: _FIRST + b for b in range(256)}
 
@@ -85,7 +91,11 @@ class Encoder:
                 new = list(set(parts))
             pieces = self._model.encode([_mapped(p.encode()) for p in new], num_threads=1)
             known.update(zip(new, (self._rank[p].tobytes() for p in pieces), strict=True))
-        return b"".join(map(known.__getitem__, parts))
+        ids = b"".join(map(known.__getitem__, parts))
+        for part in new:
+            if len(part) > LONGEST:
+                del known[part]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -95,8 +105,27 @@ def _encoder(ranks_file: bytes, pattern: str) -> Encoder:
 
 
 @lru_cache(maxsize=1)
-def _token_bytes(ranks_file: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(ranks_file).items()}
+def _tokens(ranks_file: bytes) -> pa.BinaryArray:
+    """The bytes of each token at the place of its rank; null where no token has the rank."""
+    tokens = {rank: token for token, rank in read_ranks(ranks_file).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def few_rows(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of whole rows, each of at most ``TOGETHER`` in size besides its first row. Null sizes are 0."""
+    group = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64) // TOGETHER
+    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
+def _decoded(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
+    """The tokens of each row put together."""
+    pieces = tokens.take(ids.flatten())
+    if pieces.null_count:
+        raise ValueError("an id has no token in the rank file")
+    ends = np.cumsum(np.r_[0, pc.fill_null(pc.list_value_length(ids), 0).to_numpy()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pieces), b"")
 
 
 def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT) -> DataFrame:
@@ -109,10 +138,11 @@ def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_file, pattern)
         for batch in batches:
-            ids = encoder.ids(batch.column("text").to_pylist())
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "ids"])
+            for rows in few_rows(batch, pc.binary_length(batch.column("text"))):
+                ids = encoder.ids(rows.column("text").to_pylist())
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                values = pa.array(np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "ids"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(run, "doc_id long, ids array<int>")
@@ -122,11 +152,11 @@ def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """``(doc_id, ids, decoded binary)``: the bytes that the ids stand for; null ids decode to no bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _token_bytes(ranks_file).__getitem__
+        tokens = _tokens(ranks_file)
         for batch in batches:
-            ids = batch.column("ids")
-            texts = [b"".join(map(token, (row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, int)).tolist())) for row in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            for rows in few_rows(batch, pc.list_value_length(batch.column("ids"))):
+                ids = rows.column("ids")
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids, _decoded(ids, tokens)], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 

@@ -5,6 +5,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from harborlens.llm import packing, shingles, token_records
-from harborlens.llm.byte_bpe import decode, encode, read_ranks
+from harborlens.llm import byte_bpe, packing, shingles, token_records
+from harborlens.llm.byte_bpe import Encoder, decode, encode, few_rows, read_ranks
 from harborlens.llm.packing import best_cuts, pack
 from harborlens.llm.token_counts import count_tokens, split_words
 from harborlens.llm.token_records import frame, read_records, unframe, write_records
@@ -47,6 +48,32 @@ def test_encoding_matches_tiktoken_and_decodes_to_the_text(docs):
     assert by_id(got) == by_id((i, library.encode_ordinary(t or ""), (t or "").encode()) for i, t in pairs(docs))
 
 
+def test_null_and_unknown_ids(spark):
+    ids = spark.createDataFrame([(1, None), (2, []), (3, [0, 1])], "doc_id long, ids array<int>")
+    token = {rank: token for token, rank in read_ranks(MULTI).items()}
+    assert [(r.ids, bytes(r.decoded)) for r in decode(ids, MULTI).orderBy("doc_id").collect()] == [(None, b""), ([], b""), ([0, 1], token[0] + token[1])]
+    with pytest.raises(Exception, match="(?i)index|no token"):
+        decode(spark.createDataFrame([(1, [len(token)])], "doc_id long, ids array<int>"), MULTI).collect()
+
+
+@pytest.mark.parametrize("sizes", [[], [None], [0, 0], [400] * 9, [5_000, None, 1, 999, 1, 0, 2_500, 3]])
+def test_large_batches_are_worked_on_a_few_rows_at_a_time(sizes, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "TOGETHER", 1_000)
+    batch = pa.RecordBatch.from_pydict({"size": pa.array(sizes, pa.int32())})
+    slices = [rows.column("size").to_pylist() for rows in few_rows(batch, batch.column("size"))]
+    assert sum(slices, []) == sizes
+    assert all(rows and sum(n or 0 for n in rows[1:]) <= 1_000 for rows in slices)
+
+
+def test_encoder_remembers_no_long_pre_tokens():
+    """Long texts without blanks, made up for the test, are encoded but not remembered."""
+    encoder = Encoder(MULTI, SPLIT)
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=read_ranks(MULTI), special_tokens={})
+    texts = [f"short {chr(0x4E00 + i) * 5_000} {chr(0x4E00 + i) * 5_000}" for i in range(20)]
+    assert [ids.tolist() for ids in encoder.ids(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert "short" in encoder._known and max(map(len, encoder._known)) <= 64
+
+
 def test_counts_match_sentencepiece(docs):
     model = SentencePieceProcessor(model_proto=PIECES)
     want = [(i, len((t or "").encode()), len(model.encode(t or ""))) for i, t in pairs(docs)]
