load_feed_csv: number the lines of a feed without numbers once

Symptom: a CSV feed without line numbers was read four times and sorted twice to load ports and shipments.
Evidence: on 2.6 million lines the load read 33.0 million rows and shuffled 640 MB; ports and shipments took 97 of 179 CPU seconds in tasks.
Fix: bucket sizes are counted from the rows already shuffled for numbering, and the numbered lines stay on the executors' disks until both tables are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1928 -> 1462 s, shuffle 6.20 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 6.92 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9354 -> 5846 s, shuffle 37.18 -> 26.91 GB, spill 0.00 -> 0.00 GB, read 81.94 -> 41.99 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1863 -> 1661 s, shuffle 6.14 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 6.91 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -30,20 +30,28 @@ def number_rows(
     bucket: Column,
     name: str,
     start: Column | int = 0,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add ``name`` = ``start`` + 1..N following ``order_by``.
 
     ``order_by`` must be a total order of the rows and ``bucket`` must never
     decrease along it. Each bucket must fit one task; with unique keys and
     :func:`range_bucket` it holds at most ``2^BUCKET_BITS`` rows.
+
+    The rows of the buckets are counted in a scan that needs only ``bucket``. Where
+    that takes every column too, ``read_once`` counts them from the shuffled rows
+    instead; with every column in ``order_by``, ``df`` is then read and shuffled once.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
     bucketed = df.withColumn("_bucket", bucket)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(*order_by)
     numbered = bucketed.withColumn("_within", F.row_number().over(within))
+    if read_once:
+        counts = numbered.groupBy("_bucket").agg(F.max("_within").alias("_rows"))
+    else:
+        counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     return (
         numbered.join(offsets, "_bucket")
         .withColumn(name, (start_col + F.col("_offset") + F.col("_within")).cast("long"))
@@ -57,7 +65,7 @@ def number_by_content(df: DataFrame, name: str = "seq", start: Column | int = 0)
     The same rows get the same numbers, however they are stored or split.
     """
     digest = F.xxhash64(*df.columns)
-    return number_rows(df, [digest, *df.columns], F.shiftright(digest, 48), name, start)
+    return number_rows(df, [digest, *df.columns], F.shiftright(digest, 48), name, start, read_once=True)
 
 
 def assign_ids(df: DataFrame, name: str = "shipment_id", order_by: str = "seq", start: Column | int = 0) -> DataFrame:

@@ -7,8 +7,11 @@ recomputes at most one step, and Spark sizes joins from real file sizes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +49,22 @@ def _write_numbered_ports(warehouse: Warehouse, firsts: DataFrame, start, overwr
         firsts.unpersist()
 
 
+@contextmanager
+def _numbered_once(lines: DataFrame) -> Iterator[DataFrame]:
+    """``lines``, kept on the executors' disks meanwhile if their numbers come from a sort of the whole feed.
+
+    Numbers that came with the feed cost nothing, so such lines are read again instead.
+    """
+    if in_landing_order(lines):
+        yield lines
+        return
+    kept = lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _record_load(warehouse: Warehouse, overwrite: bool) -> None:
     """Note in the ``loads`` log how far the stored tables are complete, costs included."""
     stored = warehouse.table("shipments").agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("shipments"))
@@ -77,10 +96,10 @@ def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42, invoic
     anything is replaced. Keys follow feed order, so a rerun on the same feed
     writes identical tables. Returns the stored shipments.
     """
-    complete = drop_incomplete(feed)
-    _write_numbered_ports(warehouse, first_mentions(complete), 0, overwrite=True)
-    ports = warehouse.table("ports")
-    warehouse.overwrite("shipments", build_shipments(complete, ports))
+    with _numbered_once(drop_incomplete(feed)) as complete:
+        _write_numbered_ports(warehouse, first_mentions(complete), 0, overwrite=True)
+        ports = warehouse.table("ports")
+        warehouse.overwrite("shipments", build_shipments(complete, ports))
     shipments = warehouse.table("shipments")
     if invoices is None:
         warehouse.overwrite("costs", synthesize_costs(shipments, seed))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from harborlens.__main__ import main
 from harborlens.functions.dates import abs_lead_time
 from harborlens.operators.checks import check_chronology
+from harborlens.operators.cleansing import drop_incomplete
+from harborlens.operators.shipments import build_shipments
 from harborlens.operators.volumes import route_teu_volume
 from harborlens.plans import pipeline
 from harborlens.sources.feed import normalize_feed, read_feed
@@ -45,6 +47,21 @@ def test_csv_without_line_numbers_becomes_five_reports(spark, tmp_path, capsys):
     assert sorted(once.collect(), key=str) == sorted(normalize_feed(raw.repartition(5)).collect(), key=str)
 
 
+def test_lines_without_numbers_are_numbered_once_for_ports_and_shipments(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def seen(complete, *ports):
+        plans.append(complete._jdf.queryExecution().executedPlan().toString())
+        return build_shipments(complete, *ports)
+
+    monkeypatch.setattr(pipeline, "build_shipments", seen)
+    numbered = spark.createDataFrame([*LINES, (4, None, "Beta", None, "2024-01-05", "x")], FEED)
+    for feed in (numbered, normalize_feed(numbered.drop("seq"))):
+        assert pipeline.load_warehouse(feed, Warehouse(spark, str(tmp_path / "w"))).count() == 3
+    assert ["InMemoryTableScan" in plan for plan in plans] == [False, True]
+    assert not drop_incomplete(feed).storageLevel.useDisk
+
+
 def test_real_costs_replace_synthetic_ones(spark, tmp_path):
     invoices = spark.createDataFrame(
         [(10, 1, "100", "10", "1"), (11, 1, "50", "0", "0"), (12, 99, "7", "7", "7"), (13, None, "7", "7", "7")],

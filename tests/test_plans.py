@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from harborlens.operators.keys import number_by_content
 from harborlens.plans import feed_jobs, warehouse_jobs
 
 
@@ -69,6 +72,17 @@ def test_distinct_sketch_scans_the_feed_once(spark, data_root):
     assert final.count("Scan parquet") == 1 and "Join" not in final
 
 
+def test_numbering_by_content_reads_the_lines_once(spark, tmp_path):
+    lines = [("A", "B"), ("A", "B"), (None, "B"), (None, None), ("", "C")]
+    spark.createDataFrame(lines, "Origin_Port string, Destination_Port string").write.parquet(str(tmp_path / "lines"))
+    df = number_by_content(spark.read.parquet(str(tmp_path / "lines")))
+    rows = df.collect()
+    assert sorted(r.seq for r in rows) == [1, 2, 3, 4, 5]
+    assert Counter((r.Origin_Port, r.Destination_Port) for r in rows) == Counter(lines)
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and final.count("Scan parquet") == 1
+
+
 def test_audit_reads_each_large_table_twice(spark, data_root):
     df = warehouse_jobs.audit_warehouse(spark, f"{data_root}/sf0.001")
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").splitlines()
