@@ -76,13 +76,21 @@ def _loads(warehouse: Warehouse) -> str:
     return f"{warehouse.path('shipments').rstrip('/')}_loads"
 
 
-def invoiced_costs(shipments: DataFrame, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cost rows of ``invoices(invoice_id, feed_seq, <amounts>)`` for stored shipments, and the invoices that match none."""
+@contextmanager
+def invoiced_costs(shipments: DataFrame, invoices: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Cost rows of ``invoices(invoice_id, feed_seq, <amounts>)`` for stored shipments, and the invoices that match none.
+
+    Both come from one join, which stays on the executors' disks while they are in use.
+    """
     lines = shipments.select(F.col("seq").alias("feed_seq"), "shipment_id")
-    matched = invoices.join(lines, "feed_seq").select(
-        F.col("invoice_id").alias("cost_id"), "shipment_id", "freight_cost", "custom_fee", "inland_transport"
-    )
-    return matched, invoices.join(lines, "feed_seq", "left_anti")
+    joined = invoices.join(lines, "feed_seq", "left").persist(StorageLevel.DISK_ONLY)
+    try:
+        matched = joined.where(F.col("shipment_id").isNotNull()).select(
+            F.col("invoice_id").alias("cost_id"), "shipment_id", "freight_cost", "custom_fee", "inland_transport"
+        )
+        yield matched, joined.where(F.col("shipment_id").isNull()).drop("shipment_id")
+    finally:
+        joined.unpersist()
 
 
 def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42, invoices: DataFrame | None = None) -> DataFrame:
@@ -104,9 +112,9 @@ def load_warehouse(feed: DataFrame, warehouse: Warehouse, seed: int = 42, invoic
     if invoices is None:
         warehouse.overwrite("costs", synthesize_costs(shipments, seed))
     else:
-        matched, unmatched = invoiced_costs(shipments, invoices)
-        warehouse.overwrite("costs", matched)
-        unmatched.write.mode("overwrite").parquet(f"{warehouse.path('costs').rstrip('/')}_unmatched")
+        with invoiced_costs(shipments, invoices) as (matched, unmatched):
+            warehouse.overwrite("costs", matched)
+            unmatched.write.mode("overwrite").parquet(f"{warehouse.path('costs').rstrip('/')}_unmatched")
     _record_load(warehouse, overwrite=True)
     return warehouse.table("shipments")
 

@@ -76,6 +76,23 @@ def test_real_costs_replace_synthetic_ones(spark, tmp_path):
     assert sorted(r.invoice_id for r in unmatched.collect()) == [12, 13]
 
 
+def test_invoices_meet_shipments_in_one_join(spark):
+    """Repeated invoices, and shipments with a repeated or missing line number, count as often as they match."""
+    invoices = spark.createDataFrame(
+        [(1, 1, 5), (1, 1, 5), (2, 2, None), (None, 2, 5), (3, None, 5), (4, 9, None), (4, 9, None)],
+        "invoice_id long, feed_seq long, freight_cost long",
+    ).select("*", F.lit(0).alias("custom_fee"), F.lit(0).alias("inland_transport"), F.lit("x").alias("note"))
+    shipments = spark.createDataFrame([(1, 10), (2, 20), (2, 21), (None, 30)], "seq long, shipment_id long")
+    with pipeline.invoiced_costs(shipments, invoices) as (matched, unmatched):
+        rows = sorted((tuple(r)[:3] for r in matched.collect()), key=str)
+        assert rows == sorted([(1, 10, 5), (1, 10, 5), (2, 20, None), (2, 21, None), (None, 20, 5), (None, 21, 5)], key=str)
+        assert unmatched.columns == ["feed_seq", "invoice_id", "freight_cost", "custom_fee", "inland_transport", "note"]
+        assert sorted(r.invoice_id for r in unmatched.collect()) == [3, 4, 4]
+        for part in (matched, unmatched):
+            plan = part._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+            assert plan.count("InMemoryRelation") == 1
+
+
 def test_incremental_load_bills_new_shipments_only_and_repeats_cleanly(spark, tmp_path, monkeypatch):
     feed = spark.createDataFrame(LINES, FEED)
     warehouse = Warehouse(spark, str(tmp_path / "w"))
