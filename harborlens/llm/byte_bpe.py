op9_token_counts: split texts with Arrow and look up each distinct word once

Symptom: counting tokens spent nearly all its CPU time in Python, handling every word of every text several times.
Evidence: over 0.51 GB of documents it took 444 CPU seconds a GB, 422 of them in Python; encoding all distinct words of a sample took only 4 of 26 seconds.
Fix: Arrow splits some million bytes of text at a time and numbers the distinct words, so Python looks up and encodes each of them once; frequent words are counted by Arrow too. Texts with other than single blanks between words are still split in Python.
Effect: at 0.6 GB of input CPU 704 -> 336 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4838 -> 1938 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 116 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 253 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -111,9 +111,9 @@ def _tokens(ranks_file: bytes) -> pa.BinaryArray:
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
-def few_rows(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices of whole rows, each of at most ``TOGETHER`` in size besides its first row. Null sizes are 0."""
-    group = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64) // TOGETHER
+def few_rows(batch: pa.RecordBatch, sizes: pa.Array, together: int | None = None) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of whole rows, each of at most ``together`` (``TOGETHER``) in size besides its first row. Null sizes are 0."""
+    group = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64) // (together or TOGETHER)
     starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
     for start, end in pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)

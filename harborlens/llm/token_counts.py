@@ -1,18 +1,19 @@
 """Token counts of whole texts for a sentencepiece BPE model, without encoding whole texts.
 
 No piece of such a model has a blank after another sign, so merges never reach
-over the start of a word, and the count of a text is the sum over its words. A
-broadcast table holds the lengths of the words that are frequent in the corpus;
-other words are encoded once by each Python worker and remembered there. No word
-is shuffled to be counted.
+over the start of a word, and the count of a text is the sum over its words. Texts
+are split by Arrow, some million bytes at a time, and Python sees each distinct word
+of them once. A broadcast table holds the lengths of the words that are frequent in
+the corpus; each task encodes other words and remembers them while there is room. No
+word is shuffled to be counted.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from harborlens.llm.byte_bpe import few_rows
 from harborlens.llm.storage import documents
 from harborlens.llm.tokenizer_files import tokenizer_file
 
@@ -28,10 +30,16 @@ from harborlens.llm.tokenizer_files import tokenizer_file
 FREQUENT = 1 << 16
 # A task names a word frequent when it is at least this share of the words in one of its batches.
 SHARE = 1 / 20_000
-# Words whose lengths a Python worker remembers besides, and the most characters of such a word.
+# Words whose lengths a task remembers, frequent ones included, and the most characters of such a word.
 CACHE, LONGEST = 1 << 18, 64
+# Texts are split together until they have so many bytes: the more, the fewer words are looked up again.
+TOGETHER = 1 << 23
+# Words encoded at once.
+ENCODED = 1 << 13
 _BLANK = "▁"  # the model's own sign for a blank
 _WORDS = re.compile(" +[^ ]*").findall
+# Texts with more than single blanks between words.
+_OTHER_BLANKS = rf"\A\z|\A |  | \z|{_BLANK}"
 
 
 class WordModel:
@@ -44,12 +52,14 @@ class WordModel:
         kept = "".join(self.model.encode(probe, out_type=str)) == (" " + probe).replace(" ", _BLANK)
         if not kept or any(re.search(f"[^{_BLANK}]{_BLANK}", p) for p in pieces):
             raise ValueError("this model changes texts or merges across words; its counts don't add up over words")
-        self.known: dict[str, int] = {}
         # A text of no words has no tokens, but a single blank at the end of a text has.
         self.blank = len(self.model.encode("\n ")) - len(self.model.encode("\n"))
 
     def lengths(self, words: list[str]) -> list[int]:
-        return [len(x) if w else self.blank for w, x in zip(words, self.model.encode(words, num_threads=1), strict=True)]
+        found: list[int] = []
+        for some in map(list, batched(words, ENCODED)):  # the ids of all words would take more memory than the words
+            found += [len(x) if w else self.blank for w, x in zip(some, self.model.encode(some, num_threads=1), strict=True)]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -70,17 +80,42 @@ def _frequent(docs: DataFrame) -> list[str]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter[str] = Counter()
-            for text in batch.column("text").to_pylist():
-                seen.update((text or "").split(" "))
-            least = max(2, seen.total() * SHARE)
-            often = {word: n for word, n in seen.items() if n >= least and len(word) < 64}
-            yield pa.RecordBatch.from_pydict({"word": pa.array(often.keys(), pa.string()), "n": pa.array(often.values(), pa.int64())})
+            seen = pc.value_counts(pc.split_pattern(pc.fill_null(batch.column("text"), ""), " ").flatten())
+            word, n = seen.field("values"), seen.field("counts")
+            least = max(2, (pc.sum(n).as_py() or 0) * SHARE)
+            often = pc.and_(pc.greater_equal(n, least), pc.less(pc.utf8_length(word), LONGEST))
+            yield pa.RecordBatch.from_arrays([word.filter(often), n.filter(often)], ["word", "n"])
 
     top = docs.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r.word for r in top.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
+def word_lists(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """:func:`split_words` of every text, and the place of each list's text: those that Arrow can split come first."""
+    other = pc.match_substring_regex(texts, _OTHER_BLANKS)
+    lists = pc.split_pattern(texts.filter(pc.invert(other)), " ")
+    rest = pa.array(map(split_words, texts.filter(other).to_pylist()), lists.type)
+    return pa.concat_arrays([lists, rest]), np.argsort(other.to_numpy(zero_copy_only=False), kind="stable")
+
+
+def _sums(texts: pa.Array, model: WordModel, known: dict[str, int]) -> np.ndarray:
+    """Tokens of each text. ``known`` gets the lengths of new words while it has room."""
+    lists, places = word_lists(texts)
+    words = lists.flatten().dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    found = list(map(known.get, distinct))
+    new = [word for word, n in zip(distinct, found, strict=True) if n is None]
+    lengths = model.lengths(new)
+    short = ((word, n) for word, n in zip(new, lengths, strict=True) if len(word) <= LONGEST)
+    known.update(islice(short, CACHE - len(known)))
+    later = iter(lengths)
+    each = np.fromiter((next(later) if n is None else n for n in found), np.int64, len(found))
+    before = np.r_[0, np.cumsum(each[words.indices.to_numpy()])]
+    sums = np.empty(len(texts), np.int64)
+    sums[places] = np.diff(before[np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())]])
+    return sums
+
+
 def count_tokens(docs: DataFrame, model_file: bytes) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row of ``docs(doc_id, text)``.
 
@@ -92,28 +127,12 @@ def count_tokens(docs: DataFrame, model_file: bytes) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(words, _word_model(model_file).lengths(words), strict=True)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common = _word_model(model_file), frequent.value
-        known = model.known
+        model, known = _word_model(model_file), dict(frequent.value)
         for batch in batches:
-            counts = []
-            for text in batch.column("text").to_pylist():
-                parts = split_words(text or "")
-                found = list(map(common.get, parts))
-                if None in found:
-                    rest = [p for p, n in zip(parts, found, strict=True) if n is None]
-                    new = {p for p in rest if p not in known}
-                    if len(known) + len(new) > CACHE:
-                        known.clear()
-                        new = set(rest)
-                    known.update(zip(new, model.lengths(list(new)), strict=True))
-                    counts.append(sum(filter(None, found)) + sum(map(known.__getitem__, rest)))
-                    for word in new:
-                        if len(word) > LONGEST:
-                            del known[word]
-                else:
-                    counts.append(sum(found))
-            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, pa.array(np.array(counts, np.int64))], ["doc_id", "n_bytes", "n_tokens"])
+            for rows in few_rows(batch, pc.binary_length(batch.column("text")), TOGETHER):
+                texts = pc.fill_null(rows.column("text"), "")
+                size, counts = pc.binary_length(texts).cast(pa.int64()), pa.array(_sums(texts, model, known))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), size, counts], ["doc_id", "n_bytes", "n_tokens"])
 
     return docs.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from harborlens.llm import byte_bpe, packing, shingles, token_records
+from harborlens.llm import byte_bpe, packing, shingles, token_counts, token_records
 from harborlens.llm.byte_bpe import Encoder, decode, encode, few_rows, read_ranks
 from harborlens.llm.packing import best_cuts, pack
 from harborlens.llm.token_counts import count_tokens, split_words
@@ -89,6 +89,25 @@ def test_words_put_together_are_the_text(text):
     assert len(split_words(text)) + sum(w.count(" ") for w in split_words(text)) == (blanks.count(" ") + 1 if text else 0)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(alphabet="ab ▁\n\té中,.", max_size=8), max_size=8))
+def test_texts_split_together_have_the_same_words(texts):
+    lists, places = token_counts.word_lists(pa.array(texts, pa.string()))
+    assert [(texts[i], words) for i, words in zip(places, lists.to_pylist(), strict=True)] == [(texts[i], split_words(texts[i])) for i in places]
+    assert sorted(places) == list(range(len(texts)))
+
+
+def test_each_word_of_texts_counted_together_is_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_counts, "CACHE", 3)
+    model, known, encoded = token_counts.WordModel(PIECES), {"the": 1}, []
+    monkeypatch.setattr(model, "lengths", lambda words, count=model.lengths: encoded.extend(words) or count(words))
+    texts = ["the harbour the harbour", "", "a harbour  ", "the pier a pier"]
+    for _ in range(2):
+        counts = token_counts._sums(pa.array(texts), model, known).tolist()
+        assert counts == [len(model.model.encode(t)) for t in texts]
+    assert len(known) == 3 and len(encoded) == len({*encoded}) + len({*encoded} - {*known})
+
+
 @pytest.mark.parametrize("together", [packing.TOGETHER, 3000])
 def test_packing_keeps_every_token_once_with_little_padding(docs, together, monkeypatch):
     monkeypatch.setattr(packing, "TOGETHER", together)
